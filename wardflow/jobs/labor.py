@@ -33,7 +33,7 @@ def labor_med_surg_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_labor_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The med-surg transfer driver with a HyperLogLog++ distinct count (1% error)."""
+    """The med-surg transfer driver with sketched (HLL) distinct event counts."""
     t = _t(spark, tables_dir)
     return plan.med_surg_transfers(t["adt_events"], t["accounts"], t["departments"], count="approx").select(
         "location_id", "pay_date", "location_name", plan.F.col("target_events").alias("est_events")

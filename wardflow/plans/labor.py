@@ -194,7 +194,9 @@ def med_surg_transfers(
         calendar.pay_date("event_ts").alias("pay_date"),
         label_exact("_dept_name", MED_SURG_LABELS).alias("location_name"),
     )
-    target = F.count_distinct("event_id") if count == "exact" else F.approx_count_distinct("event_id", 0.01)
+    target = (
+        F.count_distinct("event_id") if count == "exact" else F.hll_sketch_estimate(F.hll_sketch_agg("event_id", 14))
+    )
     return _driver(x, target)
 
 
