@@ -10,11 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardflow import runtime, schemas
 from wardflow.functions import lookback_start
-from wardflow.functions.dates import DateLike, as_date
+from wardflow.functions.dates import DateLike
 from wardflow.plans import receivables as plan
 from wardflow.sinks.tables import ParquetTable
 from wardflow.sources.tables import Tables

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import month_start, norm, source_key
+from wardflow.functions import month_start, source_key
 from wardflow.sources.tables import code_set
 
 MONEY = "decimal(18,2)"

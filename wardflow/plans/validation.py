@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions import bed_key, month_start, norm, norm_eq, to_day
+from wardflow.functions import bed_key, month_start, norm, to_day
 from wardflow.sources.tables import code_set
 
 #: Expected ADT subtype per event type.
