@@ -36,10 +36,6 @@ PREFIXED_KEYS: tuple[tuple[str, str], ...] = (
     ("plan_id", "plan_id"),
 )
 
-COPIED = (
-    "invoice_number", "category", "cause", "root_cause", "reason_group", "resolution_category", "status",
-    "is_primary", "is_first", "post_date", "complete_date", "days_to_close",
-)
 AMOUNTS = ("denied_amount", "recovery_amount", "adjustment_amount", "billed_amount")
 
 
@@ -214,10 +210,6 @@ def denied_charges_match(denials: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
-def is_closed(status: Column) -> Column:
-    return F.lower(F.trim(status)) == F.lit("closed")
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 

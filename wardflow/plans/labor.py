@@ -176,7 +176,7 @@ def qualifying_events(
         _c("visit_id").alias("_visit_id")
     )
     ev = events.where(_c("event_type").isin(list(types))).select(
-        "event_id", "encounter_id", "event_ts", "department_id"
+        "event_id", "encounter_id", "event_type", "event_ts", "department_id"
     )
     return ev.join(visits, ev["encounter_id"] == visits["_visit_id"], "left_semi")
 
@@ -256,21 +256,93 @@ def imaging_units(
 
 
 # ------------------------------------------------------------------ allocation
+def _branches(df: DataFrame, keep: list[str], branches: list[tuple[str, Column, Column, Column, Column]]) -> DataFrame:
+    """Explodes each row into the driver branches it feeds.
+
+    A branch is (driver, test, location id, pay date, label); a row appears
+    once in every branch whose test it passes.
+    """
+    arr = F.array(*[
+        F.struct(F.lit(name).alias("driver"), test.alias("keep"), loc.alias("location_id"), pay.alias("pay_date"),
+                 label.alias("location_name"))
+        for name, test, loc, pay, label in branches
+    ])
+    kept = F.filter(arr, lambda b: F.coalesce(b["keep"], F.lit(False)))
+    return df.select(*keep, F.explode(kept).alias("_b")).select(
+        *keep, "_b.driver", "_b.location_id", "_b.pay_date", "_b.location_name"
+    )
+
+
+def _fused(df: DataFrame, target: Column) -> DataFrame:
+    return (
+        df.groupBy("driver", "location_id", "pay_date", "location_name")
+        .agg(target.cast("bigint").alias("target_events"))
+        .withColumn("labor_target", F.lit(None).cast(MONEY))
+        .drop("driver")
+    )
+
+
+def case_drivers(cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR) -> DataFrame:
+    """The surgery/pain, PACU and sterile processing drivers from one scan of cases."""
+    x = _posted_cases(cases, departments)
+    day_pay = calendar.pay_date("service_ts")
+    exact_pay = calendar.pay_date("service_ts", "exact")
+    site = reduce(lambda a, b: a | b, [contains("_dept_name", s) for s, _ in STERILE_RULES])
+    rows = _branches(x.withColumnRenamed("location_id", "_loc"), ["case_id"], [
+        ("surgery_pain", F.lit(True), _c("_loc"), day_pay, label_exact("_dept_name", SURGERY_PAIN_LABELS)),
+        ("pacu", exact_pay.isNotNull(), _c("_loc"), exact_pay, label_like("_dept_name", PACU_RULES)),
+        ("sterile", site, _c("_loc"), day_pay, label_like("_dept_name", STERILE_RULES)),
+    ])
+    return _fused(rows, F.count_distinct("case_id"))
+
+
+def movement_drivers(
+    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR
+) -> DataFrame:
+    """The med-surg, emergency and gastro drivers from one scan of qualifying events."""
+    d = _dept(departments)
+    ev = qualifying_events(events, accounts, (1, 3))
+    x = ev.join(d, ev["department_id"] == d["_dept_id"], "left")
+    name = _c("_dept_name")
+    non_emergency = name.isNotNull() & ~contains(name, "emergency")
+    med_surg_loc = F.when(non_emergency, _c("_dept_id"))
+    day_pay = calendar.pay_date("event_ts")
+    exact_pay = calendar.pay_date("event_ts", "exact")
+    rows = _branches(x, ["event_id"], [
+        ("med_surg", _c("event_type") == 3, med_surg_loc, day_pay,
+         label_exact(F.when(non_emergency, name), MED_SURG_LABELS)),
+        ("emergency", ends_with(name, "emergency"), _c("department_id"), exact_pay,
+         label_exact(name, EMERGENCY_LABELS)),
+        ("gastro", matches(name, include=("end",), exclude=("NRH",)), _c("department_id"), exact_pay,
+         label_exact(name, GASTRO_LABELS)),
+    ])
+    return _fused(rows, F.count_distinct("event_id"))
+
+
+def charge_drivers(
+    charges: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, since: dt.date = CHARGES_SINCE
+) -> DataFrame:
+    """The three imaging drivers from one scan of charges (two flags count twice)."""
+    d = _dept(departments)
+    ch = billable_charges(charges, since).select("department_id", "service_ts", "units", *IMAGING_LABELS)
+    x = ch.join(d, ch["department_id"] == d["_dept_id"], "left")
+    day_pay = calendar.pay_date("service_ts")
+    rows = _branches(x, ["units"], [
+        (flag, norm_eq(flag, "Yes"), _c("department_id"), day_pay, label_exact("_dept_name", labels))
+        for flag, labels in IMAGING_LABELS.items()
+    ])
+    return _fused(rows, F.sum("units"))
+
+
 def drivers(
     cases: DataFrame, events: DataFrame, accounts: DataFrame, charges: DataFrame, departments: DataFrame,
     calendar: PayCalendar = PAY_CALENDAR,
 ) -> list[DataFrame]:
-    """The nine drivers in report order."""
+    """All nine drivers: one scan and one grouped count of each activity fact."""
     return [
-        surgery_pain_cases(cases, departments, calendar),
-        med_surg_transfers(events, accounts, departments, calendar),
-        emergency_arrivals(events, accounts, departments, calendar),
-        imaging_units(charges, departments, "is_ct", calendar),
-        imaging_units(charges, departments, "is_mri", calendar),
-        imaging_units(charges, departments, "is_ultrasound", calendar),
-        pacu_cases(cases, departments, calendar),
-        sterile_processing_cases(cases, departments, calendar),
-        gastro_arrivals(events, accounts, departments, calendar),
+        case_drivers(cases, departments, calendar),
+        movement_drivers(events, accounts, departments, calendar),
+        charge_drivers(charges, departments, calendar),
     ]
 
 
