@@ -23,8 +23,14 @@ def bucket_labels(edges: Sequence[int] = AGING_EDGES) -> list[str]:
 
 def aging_bucket(age: Column | str, edges: Sequence[int] = AGING_EDGES) -> Column:
     """Age in days to its bucket label; NULL or negative age gives NULL."""
-    age = F.col(age) if isinstance(age, str) else age
     labels = bucket_labels(edges)
+    if isinstance(age, str):
+        q, lo, whens = f"`{age}`", 0, []
+        for hi, label in zip(edges, labels):
+            whens.append(f"WHEN {q} BETWEEN {lo} AND {hi} THEN '{label}'")
+            lo = hi + 1
+        whens.append(f"WHEN {q} > {edges[-1]} THEN '{labels[-1]}'")
+        return F.expr(f"CASE {' '.join(whens)} END")
     out, lo = None, 0
     for hi, label in zip(edges, labels):
         test = age.between(lo, hi)

@@ -74,13 +74,23 @@ def lookback_start(as_of: DateLike, lookback_months: int) -> dt.date:
     return dt.date(months // 12, months % 12 + 1, 1)
 
 
+def pay_date_sql(day_sql: str, first_day: DateLike, last_day: DateLike, period_days: int = 14) -> str:
+    """SQL text of :func:`pay_date` for a day given as SQL text."""
+    first, last = f"DATE '{as_date(first_day).isoformat()}'", f"DATE '{as_date(last_day).isoformat()}'"
+    return (
+        f"CASE WHEN {day_sql} BETWEEN {first} AND {last} THEN date_add({first}, "
+        f"CAST(floor(datediff({day_sql}, {first}) / {period_days}) * {period_days} + {period_days - 1} AS INT)) END"
+    )
+
+
 def pay_date(day: Column | str, first_day: DateLike, last_day: DateLike, period_days: int = 14) -> Column:
     """Pay date of ``day``: the last day of its ``period_days`` block.
 
     Blocks start on ``first_day``; days outside ``[first_day, last_day]`` have
     no pay date (NULL).
     """
-    day = F.col(day) if isinstance(day, str) else day
+    if isinstance(day, str):
+        return F.expr(pay_date_sql(f"`{day}`", first_day, last_day, period_days))
     start = lit_date(first_day)
     offset = F.datediff(day, start)
     end = F.date_add(start, (F.floor(offset / period_days) * period_days + (period_days - 1)).cast("int"))

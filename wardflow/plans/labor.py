@@ -45,6 +45,7 @@ from wardflow.functions import (
     pay_date,
     to_day,
 )
+from wardflow.functions.dates import pay_date_sql
 from wardflow.sources.tables import code_set
 
 MONEY = "decimal(18,2)"
@@ -97,7 +98,14 @@ class PayCalendar:
 
     def pay_date(self, ts: Column | str, day_match: str = "day") -> Column:
         """Pay date of a timestamp: of its day, or (``'exact'``) only at midnight."""
-        ts = F.col(ts) if isinstance(ts, str) else ts
+        if day_match not in ("day", "exact"):
+            raise ValueError(f"day_match must be 'day' or 'exact', not {day_match!r}")
+        if isinstance(ts, str):
+            q = f"`{ts}`"
+            paid = pay_date_sql(f"CAST({q} AS DATE)", self.first_day, self.last_day, self.period_days)
+            if day_match == "exact":
+                return F.expr(f"CASE WHEN {q} = CAST(CAST({q} AS DATE) AS TIMESTAMP_NTZ) THEN {paid} END")
+            return F.expr(paid)
         pd_ = pay_date(to_day(ts), self.first_day, self.last_day, self.period_days)
         if day_match == "exact":
             return F.when(is_midnight(ts), pd_)
