@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardflow import runtime, schemas
 from wardflow.functions.dates import DateLike, as_date
+from wardflow.operators.relational import sorted_for_write
 from wardflow.plans import census as plan
 from wardflow.sinks.tables import ParquetTable
 from wardflow.sources.tables import Tables
@@ -38,7 +39,7 @@ def load_census_day(table: ParquetTable, rows: DataFrame, as_of: DateLike, sourc
     day = as_date(as_of)
     prev = day - dt.timedelta(days=1)
     table.load(
-        rows,
+        sorted_for_write(rows, "room_id"),
         drop=lambda p: p["source_id"] == source_id and p["census_date"] == day,
         rewrite=[(
             lambda p: p["source_id"] == source_id and p["census_date"] == prev,

@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 from wardflow import runtime
 from wardflow.functions import bed_key, composite_key, norm, norm_eq, to_day
 from wardflow.functions.dates import DateLike, as_date
+from wardflow.operators.relational import flag, mark_in, not_in, stack_distinct, zero_or_missing
 from wardflow.sources.tables import code_set
 
 CENSUS_SOURCE = 3
@@ -225,17 +226,14 @@ def _census_row(x: CensusInputs, census_id: Column, run_ts: dt.datetime, **cols:
 
 def open_bed_rows(x: CensusInputs, vacated: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Every bed not vacated today whose occupant, if any, was not discharged today."""
-    names = vacated.select(_c("room_name").alias("_vname")).distinct()
-    not_vacated = x.rooms.join(names, x.rooms["room_name"] == names["_vname"], "left_anti").where(
-        _c("room_name").isNotNull() | ~names.exists()
-    )
+    not_vacated = not_in(x.rooms, "room_name", vacated, "room_name")
     today = x.beds.where(_c("census_day") == F.lit(x.day)).select("_key", "visit_id")
     beds = not_vacated.join(today, "_key", "left")
-    rows = _with_account_and_pivot(beds, x, "left").where(F.coalesce(_c("is_discharge"), F.lit(0)) == 0)
+    rows = _with_account_and_pivot(beds, x, "left").where(zero_or_missing(_c("is_discharge")))
     return rows.select(
         *_census_row(
             x, composite_key("room_id", F.lit(x.day)), run_ts,
-            is_loa=F.when(F.lower(_c("loa_status")) == "y", F.lit(1)).otherwise(F.lit(0)),
+            is_loa=flag(F.lower(_c("loa_status")) == "y"),
             is_discharge=F.lit(0),
             census_count=F.lit(1),
         )
@@ -244,12 +242,11 @@ def open_bed_rows(x: CensusInputs, vacated: DataFrame, run_ts: dt.datetime) -> D
 
 def discharged_bed_rows(x: CensusInputs, vacated: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Yesterday's occupants discharged today exactly once, per bed."""
-    names = vacated.select(_c("room_name").alias("_vname"), F.lit(True).alias("_vacated")).distinct()
     yesterday = x.beds.where(_c("census_day") == F.lit(x.prev_day)).select("_key", "visit_id")
     beds = x.rooms.join(yesterday, "_key")
     rows = _with_account_and_pivot(beds, x, "inner").where(_c("is_discharge") == 1)
-    rows = rows.join(names, rows["room_name"] == names["_vname"], "left")
-    vac = F.coalesce(_c("_vacated"), F.lit(False))
+    rows = mark_in(rows, "room_name", vacated, "room_name", "_vacated")
+    vac = _c("_vacated")
     base_id = composite_key("room_id", F.lit(x.day))
     return rows.select(
         *_census_row(
@@ -269,7 +266,7 @@ def room_census_day(x: CensusInputs, run_ts: dt.datetime, swap_loa: bool = False
     reproducing a positional insert that bound them the wrong way round.
     """
     vacated = vacated_beds(x)
-    rows = open_bed_rows(x, vacated, run_ts).unionByName(discharged_bed_rows(x, vacated, run_ts)).distinct()
+    rows = stack_distinct(open_bed_rows(x, vacated, run_ts), discharged_bed_rows(x, vacated, run_ts))
     if swap_loa:
         rows = rows.withColumnsRenamed({"is_loa": "is_loa_return", "is_loa_return": "is_loa"})
     return rows

@@ -46,6 +46,7 @@ from wardflow.functions import (
     to_day,
 )
 from wardflow.functions.dates import pay_date_sql
+from wardflow.operators.relational import stack
 from wardflow.sources.tables import code_set
 
 MONEY = "decimal(18,2)"
@@ -354,11 +355,6 @@ def drivers(
     ]
 
 
-def stack(*dfs: DataFrame) -> DataFrame:
-    """``UNION ALL`` bound by column name."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
 def labor_rates(lookups: DataFrame) -> DataFrame:
     """Hours per event keyed by the normalised labor label."""
     return code_set(lookups, "labor_rate").select(norm("code").alias("_rate_key"), _c("amount").alias("_rate"))

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import aging_bucket, day_key, day_text, lookback_start, month_start
 from wardflow.functions.dates import DateLike, as_date
+from wardflow.operators.relational import join_effective
 from wardflow.sources.tables import code_set
 
 #: Providers that practise under a shared parent; their bridge rows need the shared rule.
@@ -82,13 +83,11 @@ def counting_bridge_rows(
     shared_rule = (_c("bridge_practice_id") == _c("dept_practice_id")) | (
         _c("dept_practice_id").isNull() & (_c("bridge_provider_id") == _c("provider_id"))
     )
-    cond = (
-        (_c("_br_parent") == _c("parent_provider_id"))
-        & (_c("_br_start") <= _c("post_date"))
-        & (_c("post_date") <= _c("_br_end"))
-        & F.when(shared, shared_rule).otherwise(F.lit(True))
+    joined = join_effective(
+        x, br, _c("_br_parent") == _c("parent_provider_id"), _c("post_date"), _c("_br_start"), _c("_br_end"),
+        residual=F.when(shared, shared_rule).otherwise(F.lit(True)),
     )
-    return x.join(br, cond, "left").drop("_br_parent", "_br_start", "_br_end")
+    return joined.drop("_br_parent", "_br_start", "_br_end")
 
 
 def attribute_practice(
