@@ -8,34 +8,48 @@ from pyspark.sql import functions as F
 from wardflow import runtime
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
-    """Labels every node of an undirected graph with the smallest node id reachable from it.
+def _towards_smallest(pairs: DataFrame, keep_smaller: bool) -> DataFrame:
+    """Links the chosen neighbours of every node to the smallest of its neighbourhood.
 
-    Minimum-label propagation: each round every node takes the smallest
-    label among itself and its neighbours, as a join and a grouped ``min``.
-    Each round's labels are checkpointed into the shared checkpoint folder
-    to cut lineage; the loop stops when a round changes no label (a scalar
-    count read by the driver), or after ``max_rounds``.
+    ``pairs`` holds ``a``, ``b`` with ``b`` a neighbour of ``a``.
+    """
+    smallest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    joined = pairs.join(smallest, "a")
+    if keep_smaller:  # and the node itself
+        moved = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+    else:
+        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Labels every node of an undirected graph with the smallest node reachable from it.
+
+    Alternates two steps until no edge changes: each node links its larger
+    neighbours, then itself and its smaller neighbours, to the smallest node it
+    knows.  Both shorten paths, so a long chain needs few rounds, and at the end
+    every node points at its component's smallest node.  Each round's edges are
+    checkpointed into the shared checkpoint folder; the driver reads only a
+    count and a hash of them.  Rows with a NULL end or equal ends say nothing
+    about other nodes, but a node with only such rows still gets its own label.
 
     Returns ``node``, ``component_id``.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    links = ends.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = runtime.cut_lineage(und)
-    labels = runtime.cut_lineage(und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        best = offers.groupBy("node").agg(F.min("label").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        nxt = runtime.cut_lineage(nxt)
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = nxt
-        if changed == 0:
+    links = runtime.cut_lineage(links.distinct())
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        spread = _towards_smallest(both, keep_smaller=False)
+        links = runtime.cut_lineage(_towards_smallest(spread, keep_smaller=True))
+        now = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+        if now == state or not now[0]:
             break
-    return labels.withColumnRenamed("label", "component_id")
+        state = now
+    return nodes.join(links, nodes["node"] == links["a"], "left").select(
+        "node", F.coalesce("b", "node").alias("component_id")
+    )

@@ -10,7 +10,6 @@ sessions, as used in tests.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -40,12 +39,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the checkpoint root for one run of one job."""
+    """Path of a new folder under the checkpoint root for one run of one job; the first write creates it."""
     stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S")
-    path = f"{checkpoint_root(spark)}/wardflow/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/wardflow/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
