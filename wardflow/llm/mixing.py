@@ -45,20 +45,21 @@ def share_out(sizes: list[int], weights: list[float], repeats: int) -> list[floa
 
 
 def plan_mix(
-    docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: int = 3, shards: int = 8, block_words: int = 1 << 12, seed: int = 11
+    docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), repeats: int = 3, shards: int = 8, block_words: int = 1 << 12, seed: int = 11,
+    column: str = "mix",
 ) -> DataFrame:
-    """Adds a column ``mix`` (replaced if there) that says what the mix takes of every document.
+    """Adds ``column`` (replaced if there) that says what the mix takes of every document.
 
     Sources in order of code points, NULL last, get ``weights`` in turn, and
     share the size of all documents in words; a source is taken ``repeats``
-    times at most.  ``mix`` holds ``size``, ``source_size``, ``target`` (of the
+    times at most.  The column holds ``size``, ``source_size``, ``target`` (of the
     source, in words), ``taken`` (words, repeats counted) and ``draws``: one
     entry for each copy, with its ``words``, ``shard`` and ``turn`` (its place in
     the shard's random order).  Only the last document taken of a source may be
     taken in part.  A document without words is not taken.  The same rows give
     the same mix.  The driver reads one row per source.
     """
-    spark, kept = docs.sparkSession, docs.drop("mix")
+    spark, kept = docs.sparkSession, docs.drop(column)
     own = [F.col(f"`{c}`") for c in kept.columns]
     sized = kept.select(
         F.struct(*own).alias("row"), F.col("source").alias("of"), word_count(F.col("text")).alias("size"),
@@ -105,7 +106,7 @@ def plan_mix(
     taken = F.aggregate("draws", F.lit(0).cast("bigint"), lambda total, x: total + x["words"])
     return placed.withColumn("draws", drawn).select(
         *[F.col(f"row.`{c}`") for c in kept.columns],
-        F.struct("size", "source_size", "target", taken.alias("taken"), "draws").alias("mix"),
+        F.struct("size", "source_size", "target", taken.alias("taken"), "draws").alias(column),
     )
 
 
@@ -114,6 +115,6 @@ def mix_documents(docs: DataFrame, shards: int = 8, **plan) -> DataFrame:
 
     Returns the columns of ``docs``.  ``plan`` goes to :func:`plan_mix`.
     """
-    copies = plan_mix(docs, shards=shards, **plan).select("*", F.explode("mix.draws").alias("_draw")).drop("mix")
+    copies = plan_mix(docs, shards=shards, column="_mix", **plan).select("*", F.explode("_mix.draws").alias("_draw")).drop("_mix")
     mixed = copies.repartition("_draw.shard", F.pmod("_draw.turn", F.lit(64))).sortWithinPartitions("_draw.shard", "_draw.turn")
     return mixed.drop("_draw")
