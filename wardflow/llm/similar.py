@@ -5,7 +5,7 @@ Documents with equal sets are one node from the start.  Every node lists its
 n-grams rarest first; two linked nodes must share at least two n-grams among
 the first few of that list, so only these prefixes are matched: by single
 n-grams where few nodes hold them, by pairs of n-grams where many do.  Position
-and size bounds, then a bitmap bound on the sets' difference, discard almost all
+and size bounds, and a bitmap bound on the sets' difference, discard almost all
 other candidates before the sets themselves are compared.
 
 Candidates come in two steps.  First every node meets one random holder of each
@@ -85,7 +85,7 @@ def rarity_levels(counters: np.ndarray) -> np.ndarray:
 
 def _bitmap(found: np.ndarray) -> bytes:
     """Parity of the n-grams on each of some bits, about twice as many as there are n-grams."""
-    bits = 1 << max(6, int(len(found)).bit_length() + 1)
+    bits = 1 << max(8, int(len(found)).bit_length() + 1)
     slots = ((found >> np.uint64(20)) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(slots, minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
@@ -98,6 +98,14 @@ def apart(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
+def _fold(bitmap: bytes) -> list[int]:
+    """The bitmap folded to four numbers of 64 bits."""
+    x = np.frombuffer(bitmap, np.uint8)
+    while len(x) > 32:
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return x.view(np.int64).tolist()
+
+
 class Overlap:
     """The condition ``100 * shared >= percent * union`` in the forms that the join needs."""
 
@@ -115,6 +123,12 @@ class Overlap:
         room = lambda side: (100 + self.percent) * (F.col(f"{side}.n") - F.col(f"{side}.before")) >= shared
         return (100 * F.least(n, m) >= self.percent * F.greatest(n, m)) & room(a) & room(b)
 
+    def close(self, a: str, b: str):
+        """Whether the folded bitmaps leave room for enough shared n-grams."""
+        apart = sum(F.bit_count(F.col(f"{a}.fold")[i].bitwiseXOR(F.col(f"{b}.fold")[i])) for i in range(4))
+        both = F.col(f"{a}.n") + F.col(f"{b}.n")
+        return 100 * (both - apart) >= self.percent * (both + apart)
+
     def holds(self, n: int, m: int, shared: int) -> bool:
         return 100 * shared >= self.percent * (n + m - shared)
 
@@ -128,20 +142,22 @@ def document_sets(docs: DataFrame, size: int, overlap: Overlap, levels) -> DataF
     def describe(batches):
         level = levels.value
         for batch in batches:
-            n, node, prefix, bitmap = [], [], [], []
+            n, node, prefix, bitmap, fold = [], [], [], [], []
             for _, found in _text_sets(batch, size):
                 n.append(len(found))
                 node.append(hashlib.md5(found.tobytes()).digest() if len(found) else None)
                 by_level = np.argsort(level[(found & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")
                 prefix.append(found[by_level[: overlap.prefix(len(found))]].view(np.int64) if len(found) else [])
                 bitmap.append(_bitmap(found))
+                fold.append(_fold(bitmap[-1]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.binary()),
-                 pa.array(prefix, pa.list_(pa.int64())), pa.array(bitmap, pa.binary())],
-                ["doc_id", "n", "node", "prefix", "bitmap"],
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(bitmap, pa.binary()),
+                 pa.array(fold, pa.list_(pa.int64()))],
+                ["doc_id", "n", "node", "prefix", "bitmap", "fold"],
             )
 
-    kind = "doc_id bigint, n bigint, node binary, prefix array<bigint>, bitmap binary"
+    kind = "doc_id bigint, n bigint, node binary, prefix array<bigint>, bitmap binary, fold array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, kind)
 
 
@@ -192,7 +208,7 @@ def _meet(rows: DataFrame, overlap: Overlap) -> DataFrame:
     return rows.alias("x").join(
         rows.alias("y"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.component") != F.col("y.component")) & overlap.possible("x", "y"),
+        & (F.col("x.component") != F.col("y.component")) & overlap.possible("x", "y") & overlap.close("x", "y"),
     ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
@@ -215,17 +231,16 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     first = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     # one of the rows that hold a set stands for it
     nodes = sets.join(first.withColumnRenamed("node", "of"), (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
-    nodes = runtime.cut_lineage(nodes.select("node", "first", "n", "prefix", "bitmap").dropDuplicates(["node"]))
+    nodes = runtime.cut_lineage(nodes.select("node", "first", "n", "prefix", "bitmap", "fold").dropDuplicates(["node"]))
 
     # sets this small link only if they are equal
     least = -(-percent // (100 - percent)) if percent < 100 else None
     listed = nodes.where(F.col("n") >= least) if least else nodes.where("false")
     held = listed.select("node", "n", F.posexplode("prefix").alias("at", "key"))
     # one shared n-gram may stand before this one
-    held = held.select("node", "n", "key", F.greatest(F.col("at") - 1, F.lit(0)).alias("before"))
-    held = held.withColumn("turn", F.xxhash64("key", "node"))
+    held = held.select("node", F.col("n").cast("int").alias("n"), "key", F.greatest(F.col("at") - 1, F.lit(0)).alias("before"))
     common = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    held = runtime.cut_lineage(held.join(common, "key"))
+    held = runtime.cut_lineage(held.join(common, "key")).withColumn("turn", F.xxhash64("key", "node"))
 
     # each holder of an n-gram and one holder picked at random
     picked = held.groupBy("key").agg(F.min(F.struct("turn", "node", "n", "before")).alias("y"))
@@ -240,16 +255,16 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
 
     held = held.join(parts, "node", "left").withColumn("component", F.coalesce("component_id", "node"))
     open_keys = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    held = held.drop("component_id").join(open_keys.select("key"), "key", "left_semi")
+    held = held.drop("component_id").join(open_keys.select("key"), "key", "left_semi").join(nodes.select("node", "fold"), "node")
     single = held.where(F.col("holders") <= MANY)
-    many = held.where(F.col("holders") > MANY).groupBy("node", "n", "component").agg(
+    many = held.where(F.col("holders") > MANY).groupBy("node", "n", "component", "fold").agg(
         F.sort_array(F.collect_list(F.struct("before", "key"))).alias("k")
     )
     many = many.select("*", F.posexplode("k").alias("i", "x")).select(
-        "node", "n", "component", "x", F.explode(F.expr("slice(k, i + 2, size(k))")).alias("y")
+        "node", "n", "component", "fold", "x", F.explode(F.expr("slice(k, i + 2, size(k))")).alias("y")
     )
     many = many.select(
-        "node", "n", "component", F.col("y.before").alias("before"),
+        "node", "n", "component", "fold", F.col("y.before").alias("before"),
         F.xxhash64(F.least("x.key", "y.key"), F.greatest("x.key", "y.key")).alias("key"),
     )
     rest = _meet(single, overlap).unionByName(_meet(many, overlap)).distinct()
