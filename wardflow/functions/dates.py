@@ -112,3 +112,8 @@ def day_calendar(spark: SparkSession, first_day: DateLike, last_day: DateLike) -
     return spark.range(1).select(
         F.explode(F.sequence(lit_date(first_day), lit_date(last_day))).alias("day")
     )
+
+
+def ts_literal(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal, independent of the session time zone."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -97,3 +97,8 @@ def approx_days_to_close_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def denied_charges_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plan.denied_charges_match(t["denial_lines"], t["charge_lines"])
+
+
+def denial_write_off_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Written-off denial dollars by payer and quarter."""
+    return plan.write_off_trend(Tables(spark, tables_dir)["denial_lines"])

@@ -117,3 +117,9 @@ def ar_snapshot_day_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_payers_by_ar(spark: SparkSession, tables_dir: str, min_share: float = 0.02) -> DataFrame:
     return plan.top_payers_by_rows(Tables(spark, tables_dir)["ar_snapshots"], min_share)
+
+
+def ar_days_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days in receivables per facility and month end."""
+    t = Tables(spark, tables_dir)
+    return plan.days_outstanding(t["ar_snapshots"], t["charge_lines"], t["departments"])

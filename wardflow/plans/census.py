@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from wardflow import runtime
 from wardflow.functions import bed_key, composite_key, norm, norm_eq, to_day
-from wardflow.functions.dates import DateLike, as_date
+from wardflow.functions.dates import DateLike, as_date, ts_literal
 from wardflow.operators.relational import flag, mark_in, not_in, stack_distinct, zero_or_missing
 from wardflow.sources.tables import code_set
 
@@ -58,11 +58,6 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
-def ts_literal(value: dt.datetime) -> Column:
-    """A zone-less timestamp literal, independent of the session time zone."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
 def census_midnight(day: DateLike) -> dt.datetime:
     return dt.datetime.combine(as_date(day), dt.time()) - dt.timedelta(milliseconds=3)
 
@@ -393,21 +388,19 @@ def bed_turnover_daily(census: DataFrame, rooms: DataFrame, source_id: int = CEN
     )
 
 
-def occupancy_forecast(occupancy: DataFrame, horizon_days: int = 7, weeks: int = 4) -> DataFrame:
-    """Next ``horizon_days`` of occupied beds per unit: same-weekday mean of recent weeks.
+def occupancy_forecast(occupancy: DataFrame, horizon_days: int = 7, half_life_weeks: float = 3.0) -> DataFrame:
+    """Occupied beds per unit on the ``horizon_days`` after the census ends.
 
-    Each unit's forecast for a day is the mean occupied beds on the same
-    weekday over the last ``weeks`` weeks of history, computed with grouped
-    aggregates only.
+    A day's forecast is the mean of all earlier same weekdays of the unit, where
+    a day counts half as much as one ``half_life_weeks`` later.
     """
-    last = occupancy.groupBy("location_id").agg(F.max("census_date").alias("_last"))
-    recent = occupancy.join(last, "location_id").where(
-        _c("census_date") > F.date_sub(_c("_last"), 7 * weeks)
-    )
-    by_dow = recent.groupBy("location_id", "_last", F.dayofweek("census_date").alias("_dow")).agg(
-        F.avg("occupied_beds").alias("forecast_occupied_beds"), F.count(F.lit(1)).alias("basis_days")
+    last = occupancy.agg(F.max("census_date").alias("_last"))
+    dated = occupancy.crossJoin(F.broadcast(last))  # one row
+    weight = F.pow(F.lit(0.5), F.datediff("_last", "census_date") / (7 * half_life_weeks))
+    by_dow = dated.groupBy("location_id", "_last", F.dayofweek("census_date").alias("_dow")).agg(
+        (F.sum(weight * _c("occupied_beds")) / F.sum(weight)).alias("forecast_occupied_beds"), F.count(F.lit(1)).alias("basis_days")
     )
-    ahead = last.select(
+    ahead = by_dow.select("location_id", "_last").distinct().select(
         "location_id", "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("_k")
     ).withColumn("forecast_date", F.date_add("_last", _c("_k")))
     return ahead.join(

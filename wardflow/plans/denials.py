@@ -16,7 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import month_start, source_key
+from wardflow.functions import month_start, norm_eq, source_key
+from wardflow.functions.dates import ts_literal
 from wardflow.sources.tables import code_set
 
 MONEY = "decimal(18,2)"
@@ -79,10 +80,23 @@ def conform_denials(
         "category", "cause", "root_cause", "reason_group", "resolution_category", "status",
         "is_primary", "is_first", "post_date", "complete_date", "days_to_close",
         *[_c(a).cast(MONEY).alias(a) for a in AMOUNTS],
-        F.lit(run_ts).cast("timestamp_ntz").alias("updated_ts"),
+        ts_literal(run_ts).alias("updated_ts"),
     )
 
 
+def write_off_trend(denials: DataFrame) -> DataFrame:
+    """Denied and written-off dollars by payer and quarter of posting, and their share of the quarter's denied dollars."""
+    rows = denials.select("denial_id", "payer_id", "post_date", "denied_amount", "resolution_category").distinct()
+    dollars = lambda amount: F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    lost = F.when(norm_eq("resolution_category", "Written Off"), F.col("denied_amount"))
+    sums = rows.groupBy("payer_id", F.trunc("post_date", "quarter").alias("quarter_start")).agg(
+        dollars("denied_amount").alias("denied"), dollars(lost).alias("written_off")
+    )
+    share = lambda whole: F.when(whole != 0, F.col("written_off").cast("double") / whole.cast("double"))
+    quarter = F.sum("denied").over(Window.partitionBy("quarter_start"))  # one row per payer
+    return sums.withColumns({"write_off_rate": share(F.col("denied")), "quarter_share": share(quarter)})
+
+
 def distinct_denials(denials: DataFrame, *columns: str) -> DataFrame:
     """One row per denial over ``columns`` (copies of a denial are identical)."""
     cols = ["denial_id", *[c for c in columns if c != "denial_id"]]
@@ -286,3 +300,16 @@ FROM (SELECT DISTINCT charge_id, department_id FROM charge_lines) c
 LEFT JOIN (SELECT DISTINCT charge_txn_id, denial_id FROM denial_lines) d ON d.charge_txn_id = c.charge_id
 GROUP BY c.department_id
 """
+
+DENIAL_WRITE_OFF_TREND_SQL = """
+WITH d AS (SELECT DISTINCT * FROM denial_lines),
+q AS (
+  SELECT payer_id, CAST(date_trunc('quarter', post_date) AS DATE) AS quarter_start,
+         coalesce(sum(denied_amount), 0) AS denied,
+         coalesce(sum(denied_amount) FILTER (WHERE lower(rtrim(resolution_category)) = 'written off'), 0) AS written_off
+  FROM d GROUP BY ALL)
+SELECT payer_id, quarter_start, CAST(denied AS DECIMAL(18,2)) AS denied, CAST(written_off AS DECIMAL(18,2)) AS written_off,
+       CAST(written_off AS DOUBLE) / nullif(CAST(denied AS DOUBLE), 0) AS write_off_rate,
+       CAST(written_off AS DOUBLE) / nullif(CAST((SELECT sum(denied) FROM q o WHERE o.quarter_start IS NOT DISTINCT FROM q.quarter_start) AS DOUBLE), 0) AS quarter_share
+FROM q
+"""

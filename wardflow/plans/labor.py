@@ -446,27 +446,32 @@ def midnight_event_share(events: DataFrame) -> DataFrame:
     )
 
 
-def hours_forecast(by_period: DataFrame, horizon: int = 4, history: int = 13, period_days: int = 14) -> DataFrame:
-    """Least-squares trend of each label's hours over its last ``history`` pay periods.
+def hours_forecast(by_period: DataFrame, horizon: int = 4, half_life: float = 6.0, period_days: int = 14) -> DataFrame:
+    """Trend of each label's hours, for the ``horizon`` pay dates after the latest one of all labels.
 
-    The fit is closed-form from grouped sums, so each label costs one
-    aggregate row; forecasts for the next ``horizon`` pay dates are clipped
-    at zero.
+    A weighted least-squares line over the label's whole history, in which a
+    period counts half as much as one ``half_life`` periods later and a period
+    without hours counts as zero.  Forecasts are not negative.
     """
     hist = by_period.where(_c("stats_hours").isNotNull()).select(
         "location_name", "pay_date", _c("stats_hours").cast("double").alias("y")
     )
-    last = hist.groupBy("location_name").agg(F.max("pay_date").alias("_last"))
-    x = hist.join(last, "location_name").withColumn(
-        "x", (F.datediff("pay_date", "_last") / period_days).cast("double")
-    ).where(_c("x") > -history)
+    last = F.broadcast(hist.agg(F.max("pay_date").alias("_last")))  # one row
+    spans = hist.groupBy("location_name").agg(F.min("pay_date").alias("_first")).crossJoin(last)
+    step = F.make_interval(days=F.lit(period_days))
+    periods = spans.select("location_name", "_last", F.explode(F.sequence("_first", "_last", step)).alias("pay_date"))
+    x = periods.join(hist, ["location_name", "pay_date"], "left").select(
+        "location_name", "_last", F.coalesce("y", F.lit(0.0)).alias("y"),
+        (F.datediff("pay_date", "_last") / period_days).cast("double").alias("x"),
+    ).withColumn("w", F.pow(F.lit(0.5), -_c("x") / half_life))
+    total = lambda value: F.sum(_c("w") * value)
     fit = x.groupBy("location_name", "_last").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(_c("x") * _c("x")).alias("sxx"), F.sum(_c("x") * _c("y")).alias("sxy"),
+        F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw"), total(_c("x")).alias("sx"), total(_c("y")).alias("sy"),
+        total(_c("x") * _c("x")).alias("sxx"), total(_c("x") * _c("y")).alias("sxy"),
     )
-    den = _c("n") * _c("sxx") - _c("sx") * _c("sx")
-    slope = F.when(den != 0, (_c("n") * _c("sxy") - _c("sx") * _c("sy")) / den).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (_c("sy") - _c("slope") * _c("sx")) / _c("n"))
+    den = _c("sw") * _c("sxx") - _c("sx") * _c("sx")
+    slope = F.when(_c("n") > 1, (_c("sw") * _c("sxy") - _c("sx") * _c("sy")) / den).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (_c("sy") - _c("slope") * _c("sx")) / _c("sw"))
     ahead = fit.select(
         "location_name", "_last", "slope", "intercept", "n", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
     )

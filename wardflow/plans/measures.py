@@ -134,11 +134,8 @@ def cumulative_units_by_grain(lineitem: DataFrame) -> DataFrame:
     sales = lineitem.select(_c("l_shipdate").cast("date").alias("sale_date"), units.alias("units"))
     parts = []
     for grain in GRAINS:
-        g = sales.withColumn("grain", F.lit(grain))
-        parts.append(
-            cumulative(g, sales, "units", ["grain"], dt.date(1995, 1, 1), dt.date(2002, 12, 31), grain,
-                       out="units_cumulative")
-        )
+        periods = cumulative(sales, sales, "units", [], dt.date(1995, 1, 1), dt.date(2002, 12, 31), grain, out="units_cumulative")
+        parts.append(periods.select(F.lit(grain).alias("grain"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

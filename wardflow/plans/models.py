@@ -50,7 +50,7 @@ def denial_features(denials: DataFrame) -> DataFrame:
         "denial_id",
         denied.alias("denied"),
         billed.alias("billed"),
-        F.when(billed > 0, F.least(denied / billed, F.lit(10.0))).otherwise(F.lit(1.0)).alias("denied_share"),
+        (F.log1p(denied) - F.log1p(billed)).alias("denied_share"),
         (F.coalesce(_c("recovery_amount"), F.lit(0)) > 0).cast("double").alias("label"),
     )
 
@@ -104,14 +104,14 @@ def los_features(events: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def los_predictions(events: DataFrame, accounts: DataFrame, min_support: int = 5) -> DataFrame:
+def los_predictions(events: DataFrame, accounts: DataFrame, doubt: float = 5.0) -> DataFrame:
     """``encounter_id``, ``predicted_hours`` (non-negative) for held-out encounters.
 
-    A back-off median model, fitted with grouped approximate medians (the
-    value that minimises absolute error within a group): the training
-    median of the encounter's (registration type, first department) group
-    when that group has at least ``min_support`` training encounters, else
-    of its registration type, else of all training encounters.
+    Fitted with grouped approximate medians (the value that minimises
+    absolute error within a group): the training median of the encounter's
+    (registration type, first department) group, drawn towards that of its
+    registration type, and this towards that of all, as if each group had
+    ``doubt`` more encounters at the coarser median.
     """
     data = los_features(events, accounts)
     train = data.where(~is_holdout("encounter_id"))
@@ -123,9 +123,10 @@ def los_predictions(events: DataFrame, accounts: DataFrame, min_support: int = 5
     coarse = train.groupBy("registration_text").agg(median.alias("_m_coarse"), F.count(F.lit(1)).alias("_n_coarse"))
     overall = train.agg(median).scalar()
     x = test.join(fine, ["registration_text", "department_text"], "left").join(coarse, "registration_text", "left")
-    pred = F.coalesce(
-        F.when(_c("_n_fine") >= min_support, _c("_m_fine")),
-        F.when(_c("_n_coarse") >= min_support, _c("_m_coarse")),
-        overall,
-    )
+
+    def drawn(level: str, towards: Column) -> Column:
+        n, own = F.coalesce(f"_n_{level}", F.lit(0)), F.coalesce(f"_m_{level}", F.lit(0.0))
+        return (n * own + doubt * towards) / (n + doubt)
+
+    pred = drawn("fine", drawn("coarse", overall))
     return x.select("encounter_id", F.greatest(F.lit(0.0), pred.cast("double")).alias("predicted_hours"))

@@ -32,8 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import aging_bucket, day_key, day_text, lookback_start, month_start
-from wardflow.functions.dates import DateLike, as_date
+from wardflow.functions import aging_bucket, day_key, day_text, lookback_start, month_start, norm_eq, to_day
+from wardflow.functions.dates import DateLike, as_date, ts_literal
 from wardflow.operators.relational import join_effective
 from wardflow.sources.tables import code_set
 
@@ -120,6 +120,27 @@ def in_window(ar: DataFrame, as_of: DateLike, lookback_months: int = 1) -> DataF
     )
 
 
+def days_outstanding(ar: DataFrame, charges: DataFrame, departments: DataFrame, days: int = 90) -> DataFrame:
+    """Month-end positive receivables per facility over its average daily charges of the ``days`` before."""
+    sites = departments.select(F.col("department_id").alias("_dept"), "site_code").dropDuplicates(["_dept"])
+    ends = ar.groupBy(F.trunc("snapshot_date", "month")).agg(F.max("snapshot_date").alias("month_end")).select("month_end")
+    ends = F.broadcast(ends.where("month_end is not null"))  # one row per month
+    owed = ar.where("amount > 0").join(ends, F.col("snapshot_date") == F.col("month_end"), "left_semi")
+    owed = owed.groupBy("snapshot_date", "department_id").agg(F.sum("amount").alias("receivable"))
+    made = charges.where(norm_eq("txn_type", "Charge") & norm_eq("status", "Active"))
+    made = made.groupBy(to_day("posted_ts").alias("posted"), "department_id").agg(F.sum("charge_amount").alias("charged"))
+    made = made.join(ends, F.col("posted").between(F.date_sub("month_end", days - 1), F.col("month_end")))
+    both = owed.select("snapshot_date", "department_id", "receivable", F.lit(None).cast("decimal(18,2)").alias("charged")).unionByName(
+        made.select(F.col("month_end").alias("snapshot_date"), "department_id", F.lit(None).cast("decimal(18,2)").alias("receivable"), "charged")
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)")
+    sums = both.join(sites, F.col("department_id") == F.col("_dept"), "left").groupBy("snapshot_date", "site_code").agg(
+        total("receivable").alias("receivable"), total("charged").alias(f"charges_{days}_days")
+    )
+    charged = F.col(f"charges_{days}_days").cast("double")
+    return sums.withColumn("days_outstanding", F.when(charged > 0, F.col("receivable").cast("double") / (charged / days)))
+
+
 def to_metric_rows(
     df: DataFrame, metric_id: int, value: str, run_ts: dt.datetime, groups: Sequence[Column | None]
 ) -> DataFrame:
@@ -141,7 +162,7 @@ def to_metric_rows(
         F.lit(None).cast(MONEY).alias("numerator"),
         F.lit(None).cast(MONEY).alias("denominator"),
         _c(value).cast(MONEY).alias("metric_value"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("updated_ts"),
+        ts_literal(run_ts).alias("updated_ts"),
     )
 
 
@@ -442,3 +463,19 @@ SELECT snapshot_date, strftime(snapshot_date, '%Y-%d-%m') AS day_key,
        CAST(date_trunc('month', snapshot_date) AS DATE) AS month_start, count(*) AS row_count
 FROM ar_snapshots GROUP BY snapshot_date
 """
+
+AR_DAYS_OUTSTANDING_SQL = """
+WITH ends AS (SELECT max(snapshot_date) AS d FROM ar_snapshots WHERE snapshot_date IS NOT NULL GROUP BY date_trunc('month', snapshot_date)),
+owed AS (
+  SELECT snapshot_date AS d, site_code, sum(amount) AS receivable
+  FROM ar_snapshots LEFT JOIN departments USING (department_id)
+  WHERE amount > 0 AND snapshot_date IN (SELECT d FROM ends) GROUP BY ALL),
+made AS (
+  SELECT d, site_code, sum(charge_amount) AS charged
+  FROM charge_lines LEFT JOIN departments USING (department_id) JOIN ends ON CAST(posted_ts AS DATE) BETWEEN d - 89 AND d
+  WHERE lower(rtrim(txn_type)) = 'charge' AND lower(rtrim(status)) = 'active' GROUP BY ALL)
+SELECT coalesce(o.d, m.d) AS snapshot_date, coalesce(o.site_code, m.site_code) AS site_code,
+       CAST(coalesce(receivable, 0) AS DECIMAL(18,2)) AS receivable, CAST(coalesce(charged, 0) AS DECIMAL(18,2)) AS charges_90_days,
+       CASE WHEN charged > 0 THEN CAST(coalesce(receivable, 0) AS DOUBLE) / (CAST(charged AS DOUBLE) / 90) END AS days_outstanding
+FROM owed o FULL JOIN made m ON o.d = m.d AND o.site_code IS NOT DISTINCT FROM m.site_code
+"""

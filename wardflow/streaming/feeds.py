@@ -94,23 +94,21 @@ def upsert(table: ParquetTable, updates: DataFrame, key: Sequence[str]) -> None:
 
 # --------------------------------------------------------------- ADT pivot
 def adt_daily_pivot(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, lateness_days: int = 10,
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Keeps the per-visit, per-room daily ADT pivot of every day and source current.
 
-    The watermark trails the latest event day by the feed's promised
-    lateness plus a two-day margin, so no late event is dropped, and a day's
-    state is released once no more events can arrive for it.  The target is
-    partitioned by month, so a micro-batch rewrites few partitions.
+    Events count however late they arrive, so the state of all days is kept (in
+    RocksDB at scale).  The target is partitioned by month, so a micro-batch
+    rewrites few partitions.
     """
     table = ParquetTable(spark, target, f"{schemas.ADT_PIVOT}, event_month date", partition_by=("event_month",))
     events = read_feed(spark, landing_dir, "adt_events", max_files_per_trigger)
-    keyed = events.withColumn("event_date", to_day("event_ts")).withColumn("_day", day_time(_c("event_date")))
+    keyed = events.withColumn("event_date", to_day("event_ts"))
     counts = [F.count(F.when(norm_eq("event_subtype", text), F.lit(1))).alias(name) for text, name in PIVOT_COUNTS]
     agg = (
-        keyed.withWatermark("_day", f"{lateness_days + 2} days")
-        .groupBy("encounter_id", "_day", "event_date", "source_id", "location_id", "room_id")
+        keyed.groupBy("encounter_id", "event_date", "source_id", "location_id", "room_id")
         .agg(
             *counts,
             F.max("transfer_to").alias("transfer_to"),
@@ -131,26 +129,25 @@ def adt_daily_pivot(
 
 # ------------------------------------------------------------- AR snapshots
 def ar_snapshot_ingest(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, redelivery_window: str = "1 day",
-    max_files_per_trigger: int = 1,
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Appends snapshot deliveries to a table partitioned by snapshot date, dropping exact redeliveries.
 
-    Rows identical in all columns (load time included) are written once;
-    restatements differ and are kept.  Deduplication state is kept for
-    ``redelivery_window`` of load time behind the newest delivery.
+    Rows identical in all columns (load time included) are written once, however
+    much later they come again; restatements differ and are kept.  Each
+    micro-batch is compared with the snapshot dates that it touches.
     """
     cols = schemas.column_names(schemas.SOURCES["ar_snapshots"])
+    table = ParquetTable(spark, target, schemas.SOURCES["ar_snapshots"], partition_by=("snapshot_date",))
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        dates = F.broadcast(batch.select(_c("snapshot_date").alias("_date")).distinct())  # one row per delivered day
+        current = table.read().join(dates, _c("snapshot_date").eqNullSafe(_c("_date")), "left_semi")
+        table.append(batch.select(*cols).subtract(current.select(*cols)))
+
     rows = read_feed(spark, landing_dir, "ar_snapshots", max_files_per_trigger)
-    unique = (
-        rows.withColumn("_loaded", _c("loaded_ts").cast("timestamp"))
-        .withWatermark("_loaded", redelivery_window)
-        .dropDuplicates([*cols, "_loaded"])
-        .select(*cols)
-    )
-    writer = unique.writeStream.format("parquet").option("path", target).partitionBy("snapshot_date")
-    run_until_caught_up(writer.outputMode("append"), checkpoint)
-    return spark.read.schema(schemas.source_schema("ar_snapshots")).parquet(target).select(*cols)
+    run_until_caught_up(rows.writeStream.foreachBatch(add), checkpoint)
+    return table.read().select(*cols)
 
 
 # -------------------------------------------------------------- case counts
@@ -188,6 +185,11 @@ def case_counts_by_pay_date(
 HOURLY_UNITS = "department_id bigint, hour_start timestamp_ntz, units bigint, charge_rows bigint, service_month date"
 
 
+def hour_start(ts: str) -> Column:
+    """The hour of a zone-less timestamp, whatever the session's time zone."""
+    return F.expr(f"{ts} - make_dt_interval(0, 0, extract(MINUTE FROM {ts}), extract(SECOND FROM {ts}))")
+
+
 def charge_units_hourly(
     spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
@@ -196,7 +198,7 @@ def charge_units_hourly(
     charges = read_feed(spark, landing_dir, "charge_lines", max_files_per_trigger)
     agg = (
         charges.where(norm_eq("txn_type", "Charge") & norm_eq("status", "Active"))
-        .groupBy("department_id", F.date_trunc("hour", "service_ts").cast("timestamp_ntz").alias("hour_start"))
+        .groupBy("department_id", hour_start("service_ts").alias("hour_start"))
         .agg(F.sum("units").alias("_units"), F.count(F.lit(1)).alias("charge_rows"))
     )
 
@@ -216,17 +218,13 @@ OCCUPANCY = "department_id bigint, arrivals bigint, departures bigint, net bigin
 
 
 def current_occupancy(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, redelivery_window: str = "1 day",
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Running arrivals, departures and net patients per department; redeliveries count once."""
     table = ParquetTable(spark, target, OCCUPANCY)
     events = read_feed(spark, landing_dir, "adt_events", max_files_per_trigger)
-    unique = (
-        events.withColumn("_recorded", _c("recorded_ts").cast("timestamp"))
-        .withWatermark("_recorded", redelivery_window)
-        .dropDuplicates(["event_id", "_recorded"])
-    )
+    unique = events.dropDuplicates(["event_id"])  # however late a row comes again
     agg = unique.groupBy("department_id").agg(
         F.count(F.when(_c("event_type").isin(1, 3), F.lit(1))).alias("arrivals"),
         F.count(F.when(_c("event_type").isin(2, 4), F.lit(1))).alias("departures"),
