@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 TREE_ROWS = 8192
 QUERY_ROWS = 1024
-PAGE = 128
+PAGE = 1024
 FANOUT = 16
 
 
 @dataclass
 class Page:
-    """A node: entries are rows of the tree's vectors, or further pages with a centre and a radius each."""
+    """A node: entries are vectors, nearest to the page's centre first, or further pages with a centre and a radius each."""
 
     apart: np.ndarray  # distance of every entry to this page's centre
-    rows: np.ndarray | None = None
+    ids: np.ndarray | None = None
+    vectors: np.ndarray | None = None
     pages: list[Page] | None = None
     centres: np.ndarray | None = None
     radius: np.ndarray | None = None
@@ -41,17 +42,18 @@ class Tree:
     """An M-tree over vectors of equal length; ids and scores are exact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors, self.longest = ids[order], vectors[order], longest
-        rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", self.vectors, self.vectors), 0))
-        self.points = np.column_stack([self.vectors, rest])
-        self.root = self._page(np.arange(len(ids)), self.points[0])
+        self.ids, self.longest = ids, longest
+        rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
+        self.points = np.column_stack([vectors, rest])
+        self.centre = self.points[0]
+        self.root = self._page(np.arange(len(ids)), self.centre)
+        del self.ids, self.points  # the pages hold them
 
     def _page(self, rows: np.ndarray, centre: np.ndarray) -> Page:
         apart = np.linalg.norm(self.points[rows] - centre, axis=1)
         if len(rows) <= PAGE:
             order = np.argsort(apart)
-            return Page(apart[order], rows=rows[order])
+            return Page(apart[order], ids=self.ids[rows[order]], vectors=self.points[rows[order], :-1])
         near = np.argsort(apart, kind="stable")
         centres = self.points[rows[near[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]]
         square = np.einsum("ij,ij->i", centres, centres)
@@ -68,15 +70,15 @@ class Tree:
         """The ``k`` best ``(score, id)`` but those of the query's own id, ties to smaller ids."""
         point, square = np.append(query, 0.0), float(query @ query)
         slack = 1e-6 * (1 + np.sqrt(square) + np.sqrt(self.longest))  # of rounded distances
-        best: list[tuple[float, int]] = []  # score and negative id, worst first
+        best: list[tuple[float, int]] = []  # score and negative id, best first
         limit = np.inf
-        queue = [(0.0, 0, float(np.linalg.norm(point - self.points[0])), self.root)]
+        queue = [(0.0, 0, float(np.linalg.norm(point - self.centre)), self.root)]
         count = 0
         while queue:
             bound, _, to_centre, page = heapq.heappop(queue)
             if bound > limit + slack:
                 break
-            if page.rows is None:
+            if page.ids is None:
                 open_ = np.flatnonzero(np.abs(to_centre - page.apart) - page.radius <= limit + slack)
                 to = np.linalg.norm(page.centres[open_] - point, axis=1)
                 for i, d in zip(open_.tolist(), to.tolist(), strict=True):
@@ -84,13 +86,17 @@ class Tree:
                     heapq.heappush(queue, (max(bound, d - page.radius[i]), count, d, page.pages[i]))
                 continue
             low, high = np.searchsorted(page.apart, (to_centre - limit - slack, to_centre + limit + slack))
-            rows = page.rows[low:high]
-            rows = rows[self.ids[rows] != own]
-            scores = self.vectors[rows] @ query
-            if len(rows) > k:
+            ids, scores = page.ids[low:high], page.vectors[low:high] @ query
+            if len(best) == k:  # ties may have smaller ids
+                better = np.flatnonzero(scores >= best[-1][0])
+                ids, scores = ids[better], scores[better]
+            others = ids != own
+            ids, scores = ids[others], scores[others]
+            if len(ids) > k:
                 top = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                rows, scores = rows[top], scores[top]
-            best = heapq.nlargest(k, best + list(zip(scores.tolist(), (-self.ids[rows]).tolist(), strict=True)))
+                top = top[np.lexsort((ids[top], -scores[top]))[:k]]
+                ids, scores = ids[top], scores[top]
+            best = heapq.nlargest(k, best + list(zip(scores.tolist(), (-ids).tolist(), strict=True)))
             if len(best) == k:
                 limit = np.sqrt(max(0.0, square + self.longest - 2 * best[-1][0]))
         return [(int(score), -i) for score, i in best]
