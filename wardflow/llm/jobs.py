@@ -89,6 +89,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document, by a model that never saw the held-out quarter."""
     t = Tables(spark, tables_dir)
     docs = t["documents"].select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "text")
-    model = toxicity.train_toxicity(docs.where("not held_out").join(t["labels"].select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train_toxicity(docs, t["labels"].where(~language.held_out(F.col("doc_id"))))
     scored = toxicity.score_toxicity(docs, model, column="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

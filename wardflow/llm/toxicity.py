@@ -228,21 +228,24 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityM
     return model
 
 
-def train_toxicity(labelled: DataFrame, texts: int = 3000) -> ToxicityModel | None:
-    """A model from ``text`` and ``toxic`` (0 or 1), fitted to about ``texts`` texts, a third of them toxic if there are enough.
+def train_toxicity(docs: DataFrame, labels: DataFrame, texts: int = 3000) -> ToxicityModel | None:
+    """A model from the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels`` with the same ``doc_id``.
 
-    The sample is drawn by a hash of the text.  Rows with a NULL are left out;
-    unless both labels occur there is no model.
+    It is fitted to about ``texts`` texts, a third of them toxic if there are
+    enough, drawn by a hash of the id.  Rows with a NULL are left out; unless both
+    labels occur there is no model.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
     part = {1: min(sizes[1], texts // 3)}
     part[0] = min(sizes[0], texts - part[1])
     share = F.when(F.col("toxic") == 1, part[1] / sizes[1]).otherwise(part[0] / sizes[0])
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share * (1 << 30)).orderBy(F.xxhash64("text")).collect()
-    return fit_toxicity([r["text"] for r in rows], [r["toxic"] for r in rows])
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= share * (1 << 30))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")  # about ``texts`` rows
+    rows = sorted((r["doc_id"], r["text"], r["toxic"]) for r in rows.collect())
+    return fit_toxicity([text for _, text, _ in rows], [toxic for _, _, toxic in rows]) if len({x[2] for x in rows}) > 1 else None
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, column: str = "toxicity") -> DataFrame:
