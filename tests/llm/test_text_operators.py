@@ -146,7 +146,6 @@ def test_languages_of_held_out_texts():
 def test_segmentations_are_summed():
     pieces = language.Pieces(["a", "aa", "b", "▁"])
     flat = np.full((pieces.count, 1), 0.25)
-    flat[0] = 0
     # ▁ a a: three pieces, or two with "aa"
     assert language._forward(pieces, flat, ["aa"])[0, 0] == pytest.approx(np.log(0.25**3 + 0.25**2))
 

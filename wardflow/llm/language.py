@@ -49,7 +49,7 @@ def _codes(batch: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Pieces:
-    """Finds vocabulary pieces in words; id 0 is no piece, id 1 a character that no piece covers."""
+    """Finds vocabulary pieces in words; id 0 is a character that no piece covers."""
 
     def __init__(self, pieces: list[str]):
         self.longest = max(map(len, pieces))
@@ -58,7 +58,7 @@ class Pieces:
         codes[np.arange(self.longest) < size[:, None]] = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
         hashes = self._sums(codes)[np.arange(len(pieces)), size]
         order = np.argsort(hashes)
-        self.hashes, self.count = hashes[order], len(pieces) + 2
+        self.hashes, self.count = hashes[order], len(pieces) + 1
         self.flags = np.zeros(FLAGS, bool)
         self.flags[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
 
@@ -70,21 +70,22 @@ class Pieces:
         return out
 
     def ending(self, codes: np.ndarray, size: np.ndarray):
-        """For each end in the words and each length: the ids of the pieces there."""
+        """For each end in the words and each length: the words that have a piece there, and its id."""
         sums, (_, down) = self._sums(codes), words.powers(codes.shape[1] + 1)
         for end in range(1, codes.shape[1] + 1):
-            row = []
+            row, alive = [], size >= end
             for n in range(1, min(end, self.longest) + 1):
                 h = (sums[:, end] - sums[:, end - n]) * down[end - n]
-                ids = np.zeros(len(codes), np.int32)
-                at = np.flatnonzero(self.flags[(h >> np.uint64(44)).astype(np.int64)])
+                at = np.flatnonzero(alive & self.flags[(h >> np.uint64(44)).astype(np.int64)])
                 key = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)
                 same = self.hashes[key] == h[at]
-                ids[at[same]] = key[same] + 2
+                at, ids = at[same].astype(np.int32), key[same].astype(np.int32) + 1
                 if n == 1:
-                    ids[ids == 0] = 1
-                ids[size < end] = 0
-                row.append(ids)
+                    every = np.zeros(len(codes), np.int32)
+                    every[at] = ids
+                    at = np.flatnonzero(alive).astype(np.int32)
+                    ids = every[at]
+                row.append((at, ids))
             yield end, row
 
 
@@ -95,9 +96,8 @@ def _forward(pieces: Pieces, chance: np.ndarray, batch: list[str]) -> np.ndarray
     scale, out = np.zeros(len(batch)), np.zeros((len(batch), chance.shape[1]))
     for end, row in pieces.ending(codes, size):
         total = np.zeros_like(recent[0])
-        for back, ids in enumerate(row):
-            at = np.flatnonzero(ids)
-            total[at] += recent[back][at] * chance[ids[at]]
+        for back, (at, ids) in enumerate(row):
+            total[at] += recent[back][at] * chance[ids]
         recent = [total, *recent[: pieces.longest - 1]]
         over = size == end
         out[over] = np.log(np.maximum(total[over], 1e-300)) + scale[over, None]
@@ -118,25 +118,22 @@ def fit_language(pieces: Pieces, counts: dict[str, int], rounds: int = 4) -> np.
         codes, size = _codes(batch[i : i + CHUNK])
         chunks.append((list(pieces.ending(codes, size)), size, weight[i : i + CHUNK]))
     chance = np.full(pieces.count, 1.0 / pieces.count)
-    chance[0] = 0
     for _ in range(rounds):
         expected = np.zeros(pieces.count)
         for ends, size, n in chunks:
             before = np.zeros((len(size), size.max() + 1))
             before[:, 0] = 1
             for end, row in ends:
-                for back, ids in enumerate(row, 1):
-                    before[:, end] += before[:, end - back] * chance[ids]
+                for back, (at, ids) in enumerate(row, 1):
+                    before[at, end] += before[at, end - back] * chance[ids]
             after = np.zeros_like(before)
             after[np.arange(len(size)), size] = n / np.maximum(before[np.arange(len(size)), size], 1e-300)
             for end, row in reversed(ends):
-                for back, ids in enumerate(row, 1):
-                    part = chance[ids] * after[:, end]
-                    after[:, end - back] += part
-                    expected += np.bincount(ids, before[:, end - back] * part, pieces.count)
-        expected[0] = 0
+                for back, (at, ids) in enumerate(row, 1):
+                    part = chance[ids] * after[at, end]
+                    after[at, end - back] += part
+                    np.add.at(expected, ids, before[at, end - back] * part)
         chance = expected + 0.05
-        chance[0] = 0
         chance /= chance.sum()
     return chance
 
