@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.jobs import census as census_jobs
 from wardflow.jobs import receivables as ar_jobs
-from wardflow.sinks.tables import ParquetTable
+from wardflow.sinks.tables import ParquetTable, _FileSystem
 
 RUN = dt.datetime(2024, 3, 16, 1, 0, 0)
 
@@ -78,3 +78,49 @@ def test_append_binds_by_name(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "t"), "k bigint, v string")
     table.append(spark.createDataFrame([("a", 1)], "v string, k int"))
     assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+
+
+class Killed(BaseException):
+    """Stands for a driver that ends in the middle of a load."""
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_killed_load_is_undone_by_the_next_reader(spark, tmp_path, monkeypatch, moves):
+    columns = "k bigint, part int"
+    path = str(tmp_path / "t")
+    table = ParquetTable(spark, path, columns, partition_by=("part",))
+    table.append(spark.createDataFrame([(1, 1), (2, 2), (3, 3)], columns))
+    before = {(1, 1), (2, 2), (3, 3)}
+    move, done = _FileSystem.move, []
+
+    def move_until_killed(self, src, dst):
+        if "_swap-" not in dst:
+            if len(done) == moves:
+                raise Killed
+            done.append(dst)
+        move(self, src, dst)
+
+    monkeypatch.setattr(_FileSystem, "move", move_until_killed)
+    with pytest.raises(Killed):  # two partitions leave, three arrive
+        table.load(spark.createDataFrame([(10, 1), (20, 2), (40, 4)], columns), drop=lambda p: p["part"] < 3)
+    monkeypatch.undo()
+    afresh = ParquetTable(spark, path, columns, partition_by=("part",))
+    assert {tuple(r) for r in afresh.read().collect()} == before
+    afresh.load(spark.createDataFrame([(10, 1)], columns), drop=lambda p: p["part"] == 1)
+    assert {tuple(r) for r in afresh.read().collect()} == {(10, 1), (2, 2), (3, 3)}
+
+
+def test_failed_move_leaves_table_as_it_was(spark, tmp_path, monkeypatch):
+    table = ParquetTable(spark, str(tmp_path / "t"), "k bigint")
+    table.append(spark.createDataFrame([(1,)], "k bigint"))
+    move = _FileSystem.move
+
+    def refuse_new_files(self, src, dst):
+        if "_staging-" in src:
+            raise OSError("no space")
+        move(self, src, dst)
+
+    monkeypatch.setattr(_FileSystem, "move", refuse_new_files)
+    with pytest.raises(OSError):
+        table.full_refresh(spark.createDataFrame([(2,)], "k bigint"))
+    assert [r.k for r in table.read().collect()] == [1]

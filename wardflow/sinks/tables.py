@@ -7,12 +7,16 @@ phases:
 1. **Stage.**  The new contents of every affected partition are written by the
    executors to a hidden folder inside the table (``_staging-<run>``).  A
    failure here leaves the table untouched; the staging folder is removed.
-2. **Publish.**  The driver moves the affected old partitions to a hidden
-   ``_trash-<run>`` folder and the staged partitions into place.  If a move
-   fails, the moves already done are undone.  Only then is the trash removed.
+2. **Publish.**  The driver notes all moves in a journal (``_swap-<run>``), moves
+   the affected old partitions to a hidden ``_trash-<run>`` folder and the staged
+   partitions into place, and removes the journal.  If a move fails, the moves
+   already done are undone.  If the driver is killed meanwhile, the next
+   :class:`ParquetTable` that reads or loads the table undoes them from the journal.
 
-Readers skip folders whose name starts with ``_``.  The swap assumes one
-writer per table; concurrent readers may briefly see a partition missing.
+Readers skip folders whose name starts with ``_``.  A :class:`ParquetTable` belongs
+to the table's only writer; others read the folder with ``spark.read`` and may
+briefly see a partition missing.  Folders that a killed run left behind are hidden
+and never removed here.
 
 Partition values are parsed from folder names (``census_date=2024-06-11``,
 ``__HIVE_DEFAULT_PARTITION__`` for NULL) so that the scope of a load can be
@@ -22,6 +26,7 @@ decided on the driver from metadata alone, without scanning data.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
@@ -68,6 +73,20 @@ class _FileSystem:
         if self.exists(p):
             self.fs.delete(self.path(p), True)
 
+    def write(self, p: str, text: str) -> None:
+        """Writes a small file that appears as a whole."""
+        out = self.fs.create(self.path(f"{p}.part"))
+        out.write(bytearray(text.encode()))
+        out.close()
+        self.move(f"{p}.part", p)
+
+    def text(self, p: str) -> str:
+        source = self.fs.open(self.path(p))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+
 
 def _parse(value: str, dtype: T.DataType) -> object:
     if value == NULL_PARTITION:
@@ -98,11 +117,19 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The table's rows in declared column order (empty if never loaded)."""
+        self.recover()
         if not self._has_data():
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
         return df.select(*self.columns)
 
+    def _rows_of(self, folders: list[str]) -> DataFrame:
+        """The rows of some partitions, read in one scan of their folders."""
+        if not self.partition_by:
+            return self.read()
+        source = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return source.parquet(*[f"{self.path}/{rel}" for rel in folders]).select(*self.columns)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Binds ``rows`` to the table schema by column name, casting each column."""
         missing = [c for c in self.columns if c not in rows.columns]
@@ -147,33 +174,21 @@ class ParquetTable:
         ``rows`` keep their old rows unless ``drop`` selects them.  For an
         unpartitioned table ``drop`` is called with ``{}``.
         """
+        self.recover()
         run = uuid.uuid4().hex[:12]
         staging = f"{self.path}/_staging-{run}"
-        trash = f"{self.path}/_trash-{run}"
         fs = _FileSystem(self.spark, self.path)
         drop = drop or (lambda _values: False)
         rewrite = list(rewrite)
 
         existing = self.partitions() if self.partition_by else [("", {})] if self._has_data() else []
-        removed = {rel for rel, values in existing if drop(values)}
-        rewritten = [
-            (rel, transform)
-            for rel, values in existing
-            if rel not in removed
-            for test, transform in rewrite
-            if test(values)
-        ]
-        parts: list[DataFrame] = []
-        if rows is not None:
-            parts.append(self.conform(rows))
-        if rewritten:
-            current = self.read()
-            for rel, transform in rewritten:
-                _, values = next(p for p in existing if p[0] == rel)
-                cond = F.lit(True)
-                for col, val in values.items():
-                    cond = cond & (F.col(col).isNull() if val is None else (F.col(col) == F.lit(val)))
-                parts.append(self.conform(transform(current.where(cond))))
+        replaced = {rel for rel, values in existing if drop(values)}
+        parts: list[DataFrame] = [] if rows is None else [self.conform(rows)]
+        for test, transform in rewrite:
+            chosen = [rel for rel, values in existing if rel not in replaced and test(values)]
+            if chosen:
+                parts.append(self.conform(transform(self._rows_of(chosen))))
+                replaced.update(chosen)
         try:
             staged_df = None
             for p in parts:
@@ -193,45 +208,58 @@ class ParquetTable:
             if self.partition_by
             else {""}
         )
-        replace = removed | {rel for rel, _ in rewritten}
-        keep_and_append = (staged_parts - replace) & {rel for rel, _ in existing}
-        moves: list[tuple[str, str]] = []
+        if self.partition_by:
+            # partitions that keep their rows get the new files besides
+            grown = (staged_parts - replaced) & {rel for rel, _ in existing}
+            out = sorted(replaced)
+            into = sorted(staged_parts - grown) + [f"{rel}/{name}" for rel in sorted(grown) for name in self._files(fs, f"{staging}/{rel}")]
+        else:
+            out, into = self._files(fs, self.path) if replaced else [], self._files(fs, staging)
+        self._swap(fs, run, out, into)
+
+    @staticmethod
+    def _files(fs: _FileSystem, folder: str) -> list[str]:
+        return [name for name, _ in fs.children(folder) if not name.startswith(("_", "."))]
+
+    def _ddl(self) -> str:
+        return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
+
+    def _swap(self, fs: _FileSystem, run: str, out: list[str], into: list[str]) -> None:
+        """Moves ``out`` to the run's trash and ``into`` from its staging folder into the table, or neither."""
+        journal, staging, trash = (f"{self.path}/_{kind}-{run}" for kind in ("swap", "staging", "trash"))
         try:
-            self._publish(fs, staging, trash, replace, staged_parts, keep_and_append, moves)
+            fs.write(journal, json.dumps({"out": out, "into": into}))
+            for rel in out:
+                fs.move(f"{self.path}/{rel}", f"{trash}/{rel}")
+            for rel in into:
+                fs.move(f"{staging}/{rel}", f"{self.path}/{rel}")
         except BaseException:
-            for src, dst in reversed(moves):
-                fs.move(dst, src)
+            self._undo(fs, run, out, into)
+            fs.remove(journal)
             fs.remove(staging)
             raise
+        fs.remove(journal)
         fs.remove(trash)
         fs.remove(staging)
 
-    def _ddl(self) -> str:
-        return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.schema.fields)
-
-    def _publish(self, fs, staging, trash, replace, staged_parts, keep_and_append, moves) -> None:
-        def move(src: str, dst: str) -> None:
-            fs.move(src, dst)
-            moves.append((src, dst))
-
-        if not self.partition_by:
-            if "" in replace:
-                for name, _ in fs.children(self.path):
-                    if not name.startswith("_"):
-                        move(f"{self.path}/{name}", f"{trash}/{name}")
-            for name, _ in fs.children(staging):
-                if not name.startswith("_"):
-                    move(f"{staging}/{name}", f"{self.path}/{name}")
-            return
-        for rel in sorted(replace):
-            move(f"{self.path}/{rel}", f"{trash}/{rel}")
-        for rel in sorted(staged_parts):
-            if rel in keep_and_append:
-                for name, _ in fs.children(f"{staging}/{rel}"):
-                    if not name.startswith("_"):
-                        move(f"{staging}/{rel}/{name}", f"{self.path}/{rel}/{name}")
-            else:
-                move(f"{staging}/{rel}", f"{self.path}/{rel}")
+    def _undo(self, fs: _FileSystem, run: str, out: list[str], into: list[str]) -> None:
+        """Takes back those moves of a swap that were done; may itself be interrupted and repeated."""
+        staging, trash = f"{self.path}/_staging-{run}", f"{self.path}/_trash-{run}"
+        for rel in reversed(into):
+            if not fs.exists(f"{staging}/{rel}"):
+                fs.move(f"{self.path}/{rel}", f"{staging}/{rel}")
+        for rel in reversed(out):
+            if fs.exists(f"{trash}/{rel}"):
+                fs.move(f"{trash}/{rel}", f"{self.path}/{rel}")
+
+    def recover(self) -> None:
+        """Undoes a swap that a killed driver left unfinished; its journal stays under another name."""
+        fs = _FileSystem(self.spark, self.path)
+        for name, _ in fs.children(self.path):
+            if name.startswith("_swap-") and not name.endswith(".part"):
+                run = name.removeprefix("_swap-")
+                self._undo(fs, run, **json.loads(fs.text(f"{self.path}/{name}")))
+                fs.move(f"{self.path}/{name}", f"{self.path}/_undone-{run}")
 
     # ------------------------------------------------------- load patterns
     def append(self, rows: DataFrame) -> None:
