@@ -143,6 +143,18 @@ def test_languages_of_held_out_texts():
     assert names[:5] == ["en", "de", "fr", "und", "und"] and all(0 <= s <= 1 for s in scores)
 
 
+def test_languages_are_learned_from_a_table(spark):
+    rows = [("the house and the garden are near the river", "en"), ("das Haus und der Garten sind nahe am Fluss", "de")] * 5
+    labelled = spark.createDataFrame([*rows, ("12 34", "zxx"), (None, "en"), ("no language", None)], "text string, lang string")
+    model = language.train_languages(labelled)
+    assert model.languages == ["de", "en", "zxx"]
+    docs = spark.createDataFrame([(1, "the garden", 7), (2, "der Garten und das Haus", 7), (3, "1 2", 7), (4, None, None)], "doc_id long, text string, language int")
+    found = {r.doc_id: (r.language.name, r.language.score) for r in language.identify_language(docs, model).collect()}
+    assert (found[1][0], found[2][0]) == ("en", "de")
+    assert found[3] == found[4] == ("und", 0.0)
+    assert language.train_languages(labelled.where("lang is null")) is None
+
+
 def test_segmentations_are_summed():
     pieces = language.Pieces(["a", "aa", "b", "▁"])
     flat = np.full((pieces.count, 1), 0.25)

@@ -14,6 +14,7 @@ import re
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -199,11 +200,18 @@ def train_languages(labelled: DataFrame, vocabulary: str | None = None, texts: i
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts / n))])
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= share[F.col("lang")] * (1 << 30))
     runs = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    counts: dict[str, dict[str, int]] = {lang: {} for lang in sorted(sizes)}
-    for r in runs.groupBy("lang", "word").count().collect():
-        counts[r["lang"]][r["word"]] = r["count"]
     pieces = Pieces(vocabulary_pieces(vocabulary))
-    return LanguageModel(list(counts), pieces, np.stack([fit_language(pieces, c) for c in counts.values()], axis=1))
+    shared = labelled.sparkSession.sparkContext.broadcast(pieces)
+
+    def fit(counts: pd.DataFrame) -> pd.DataFrame:
+        chance = fit_language(shared.value, dict(zip(counts["word"], counts["count"], strict=True)))
+        return pd.DataFrame({"lang": counts["lang"].iloc[:1], "chance": [chance.tobytes()]})
+
+    # a language's sample is bounded, so its words fit in one task
+    fitted = runs.groupBy("lang", "word").count().groupBy("lang").applyInPandas(fit, "lang string, chance binary")
+    chances = {r["lang"]: np.frombuffer(r["chance"]) for r in fitted.collect()}
+    languages, untold = sorted(sizes), np.full(pieces.count, 1 / pieces.count)
+    return LanguageModel(languages, pieces, np.stack([chances.get(lang, untold) for lang in languages], axis=1))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None, column: str = "language") -> DataFrame:
