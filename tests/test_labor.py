@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from tests.oracle import assert_same, duck
@@ -41,3 +43,20 @@ def test_approx_event_counts_within_five_percent(spark, sf001):
 def test_forecast_is_non_negative(spark, sf001):
     rows = jobs.labor_hours_forecast(spark, sf001).collect()
     assert rows and all(r["forecast_hours"] >= 0 for r in rows)
+
+
+def test_arrivals_at_any_hour_when_matched_by_day(spark):
+    at = lambda hour: dt.datetime(2024, 1, 3, hour)
+    events = spark.createDataFrame(
+        [(1, 5, 1, at(0), 9), (2, 5, 3, at(10), 9)],
+        "event_id long, encounter_id long, event_type int, event_ts timestamp_ntz, department_id long",
+    )
+    accounts = spark.createDataFrame([(5, plan.QUALIFYING_FACILITIES[0])], "visit_id long, discharge_facility_id long")
+    departments = spark.createDataFrame([(9, "NRH EMERGENCY")], "department_id long, department_name string")
+    paid = dt.date(2024, 1, 13)
+    want = {"exact": {(paid, 1), (None, 1)}, "day": {(paid, 2)}}
+    for day_match, rows in want.items():
+        one = plan.emergency_arrivals(events, accounts, departments, day_match=day_match)
+        every = plan.movement_drivers(events, accounts, departments, day_match=day_match).where("location_name is not null")
+        assert {(r.pay_date, r.target_events) for r in one.collect()} == rows
+        assert {(r.pay_date, r.target_events) for r in every.collect()} == rows

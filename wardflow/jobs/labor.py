@@ -1,4 +1,8 @@
-"""Labor jobs over a tables folder; each returns a result set and writes nothing."""
+"""Labor jobs over a tables folder; each returns a result set and writes nothing.
+
+Arrivals and post-anaesthesia cases get a pay date only if stamped at midnight;
+``day_match="day"`` counts them at any hour.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +21,11 @@ def labor_surgery_pain_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.surgery_pain_cases(t["surgical_cases"], t["departments"])
 
 
-def labor_pacu_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labor_pacu_cases(
+    spark: SparkSession, tables_dir: str, calendar: plan.PayCalendar = plan.PAY_CALENDAR, day_match: str = "exact"
+) -> DataFrame:
     t = _t(spark, tables_dir)
-    return plan.pacu_cases(t["surgical_cases"], t["departments"])
+    return plan.pacu_cases(t["surgical_cases"], t["departments"], calendar, day_match)
 
 
 def labor_sterile_processing_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,14 +46,18 @@ def approx_labor_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def labor_emergency_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labor_emergency_arrivals(
+    spark: SparkSession, tables_dir: str, calendar: plan.PayCalendar = plan.PAY_CALENDAR, day_match: str = "exact"
+) -> DataFrame:
     t = _t(spark, tables_dir)
-    return plan.emergency_arrivals(t["adt_events"], t["accounts"], t["departments"])
+    return plan.emergency_arrivals(t["adt_events"], t["accounts"], t["departments"], calendar, day_match)
 
 
-def labor_gastro_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labor_gastro_arrivals(
+    spark: SparkSession, tables_dir: str, calendar: plan.PayCalendar = plan.PAY_CALENDAR, day_match: str = "exact"
+) -> DataFrame:
     t = _t(spark, tables_dir)
-    return plan.gastro_arrivals(t["adt_events"], t["accounts"], t["departments"])
+    return plan.gastro_arrivals(t["adt_events"], t["accounts"], t["departments"], calendar, day_match)
 
 
 def labor_ct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,10 +75,13 @@ def labor_ultrasound_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.imaging_units(t["charge_lines"], t["departments"], "is_ultrasound")
 
 
-def labor_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labor_allocation(
+    spark: SparkSession, tables_dir: str, calendar: plan.PayCalendar = plan.PAY_CALENDAR, day_match: str = "exact"
+) -> DataFrame:
     t = _t(spark, tables_dir)
     return plan.labor_allocation(
-        t["surgical_cases"], t["adt_events"], t["accounts"], t["charge_lines"], t["departments"], t["code_lookups"]
+        t["surgical_cases"], t["adt_events"], t["accounts"], t["charge_lines"], t["departments"], t["code_lookups"],
+        calendar, day_match,
     )
 
 

@@ -149,11 +149,13 @@ def surgery_pain_cases(cases: DataFrame, departments: DataFrame, calendar: PayCa
     return _driver(x, F.count_distinct("case_id"))
 
 
-def pacu_cases(cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR) -> DataFrame:
-    """Posted cases at midnight of a paid day; unknown sites keep a NULL label."""
+def pacu_cases(
+    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact"
+) -> DataFrame:
+    """Posted cases at midnight of a paid day, or at any hour of it; unknown sites keep a NULL label."""
     x = _posted_cases(cases, departments).select(
         "location_id", "case_id",
-        calendar.pay_date("service_ts", "exact").alias("pay_date"),
+        calendar.pay_date("service_ts", day_match).alias("pay_date"),
         label_like("_dept_name", PACU_RULES).alias("location_name"),
     ).where(_c("pay_date").isNotNull())
     return _driver(x, F.count_distinct("case_id"))
@@ -211,30 +213,32 @@ def med_surg_transfers(
 
 def _arrivals(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, name_test: Column, labels: dict[str, str],
-    calendar: PayCalendar,
+    calendar: PayCalendar, day_match: str,
 ) -> DataFrame:
     d = _dept(departments).where(name_test)
     ev = qualifying_events(events, accounts, (1, 3))
     x = ev.join(d, ev["department_id"] == d["_dept_id"], "inner").select(
         _c("department_id").alias("location_id"),
         "event_id",
-        calendar.pay_date("event_ts", "exact").alias("pay_date"),
+        calendar.pay_date("event_ts", day_match).alias("pay_date"),
         label_exact("_dept_name", labels).alias("location_name"),
     )
     return _driver(x, F.count_distinct("event_id"))
 
 
 def emergency_arrivals(
-    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR
+    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
+    day_match: str = "exact",
 ) -> DataFrame:
-    return _arrivals(events, accounts, departments, ends_with("_dept_name", "emergency"), EMERGENCY_LABELS, calendar)
+    return _arrivals(events, accounts, departments, ends_with("_dept_name", "emergency"), EMERGENCY_LABELS, calendar, day_match)
 
 
 def gastro_arrivals(
-    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR
+    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
+    day_match: str = "exact",
 ) -> DataFrame:
     test = matches("_dept_name", include=("end",), exclude=("NRH",))
-    return _arrivals(events, accounts, departments, test, GASTRO_LABELS, calendar)
+    return _arrivals(events, accounts, departments, test, GASTRO_LABELS, calendar, day_match)
 
 
 # --------------------------------------------------------------- charge drivers
@@ -291,22 +295,25 @@ def _fused(df: DataFrame, target: Column) -> DataFrame:
     )
 
 
-def case_drivers(cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR) -> DataFrame:
+def case_drivers(
+    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact"
+) -> DataFrame:
     """The surgery/pain, PACU and sterile processing drivers from one scan of cases."""
     x = _posted_cases(cases, departments)
     day_pay = calendar.pay_date("service_ts")
-    exact_pay = calendar.pay_date("service_ts", "exact")
+    matched_pay = calendar.pay_date("service_ts", day_match)
     site = reduce(lambda a, b: a | b, [contains("_dept_name", s) for s, _ in STERILE_RULES])
     rows = _branches(x.withColumnRenamed("location_id", "_loc"), ["case_id"], [
         ("surgery_pain", F.lit(True), _c("_loc"), day_pay, label_exact("_dept_name", SURGERY_PAIN_LABELS)),
-        ("pacu", exact_pay.isNotNull(), _c("_loc"), exact_pay, label_like("_dept_name", PACU_RULES)),
+        ("pacu", matched_pay.isNotNull(), _c("_loc"), matched_pay, label_like("_dept_name", PACU_RULES)),
         ("sterile", site, _c("_loc"), day_pay, label_like("_dept_name", STERILE_RULES)),
     ])
     return _fused(rows, F.count_distinct("case_id"))
 
 
 def movement_drivers(
-    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR
+    events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
+    day_match: str = "exact",
 ) -> DataFrame:
     """The med-surg, emergency and gastro drivers from one scan of qualifying events."""
     d = _dept(departments)
@@ -316,13 +323,13 @@ def movement_drivers(
     non_emergency = name.isNotNull() & ~contains(name, "emergency")
     med_surg_loc = F.when(non_emergency, _c("_dept_id"))
     day_pay = calendar.pay_date("event_ts")
-    exact_pay = calendar.pay_date("event_ts", "exact")
+    matched_pay = calendar.pay_date("event_ts", day_match)
     rows = _branches(x, ["event_id"], [
         ("med_surg", _c("event_type") == 3, med_surg_loc, day_pay,
          label_exact(F.when(non_emergency, name), MED_SURG_LABELS)),
-        ("emergency", ends_with(name, "emergency"), _c("department_id"), exact_pay,
+        ("emergency", ends_with(name, "emergency"), _c("department_id"), matched_pay,
          label_exact(name, EMERGENCY_LABELS)),
-        ("gastro", matches(name, include=("end",), exclude=("NRH",)), _c("department_id"), exact_pay,
+        ("gastro", matches(name, include=("end",), exclude=("NRH",)), _c("department_id"), matched_pay,
          label_exact(name, GASTRO_LABELS)),
     ])
     return _fused(rows, F.count_distinct("event_id"))
@@ -333,7 +340,8 @@ def charge_drivers(
 ) -> DataFrame:
     """The three imaging drivers from one scan of charges (two flags count twice)."""
     d = _dept(departments)
-    ch = billable_charges(charges, since).select("department_id", "service_ts", "units", *IMAGING_LABELS)
+    flagged = reduce(lambda a, b: a | b, [norm_eq(flag, "Yes") for flag in IMAGING_LABELS])
+    ch = billable_charges(charges, since).where(flagged).select("department_id", "service_ts", "units", *IMAGING_LABELS)
     x = ch.join(d, ch["department_id"] == d["_dept_id"], "left")
     day_pay = calendar.pay_date("service_ts")
     rows = _branches(x, ["units"], [
@@ -345,12 +353,12 @@ def charge_drivers(
 
 def drivers(
     cases: DataFrame, events: DataFrame, accounts: DataFrame, charges: DataFrame, departments: DataFrame,
-    calendar: PayCalendar = PAY_CALENDAR,
+    calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact",
 ) -> list[DataFrame]:
     """All nine drivers: one scan and one grouped count of each activity fact."""
     return [
-        case_drivers(cases, departments, calendar),
-        movement_drivers(events, accounts, departments, calendar),
+        case_drivers(cases, departments, calendar, day_match),
+        movement_drivers(events, accounts, departments, calendar, day_match),
         charge_drivers(charges, departments, calendar),
     ]
 
@@ -380,9 +388,10 @@ def apply_labor_rates(activity: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def labor_allocation(
     cases: DataFrame, events: DataFrame, accounts: DataFrame, charges: DataFrame, departments: DataFrame,
-    lookups: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
+    lookups: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact",
 ) -> DataFrame:
-    return apply_labor_rates(stack(*drivers(cases, events, accounts, charges, departments, calendar)), lookups)
+    """All drivers with their hours; ``day_match`` is for arrivals and post-anaesthesia cases."""
+    return apply_labor_rates(stack(*drivers(cases, events, accounts, charges, departments, calendar, day_match)), lookups)
 
 
 def hours_by_pay_period(allocation: DataFrame) -> DataFrame:
