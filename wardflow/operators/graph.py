@@ -22,15 +22,26 @@ def _towards_smallest(pairs: DataFrame, keep_smaller: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points at one node at most, and none at a node that points on."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    moving = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into")).where(
+        (F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0))
+    )
+    return moving.agg(F.count(F.lit(1))).first()[0] == 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Labels every node of an undirected graph with the smallest node reachable from it.
 
-    Alternates two steps until no edge changes: each node links its larger
-    neighbours, then itself and its smaller neighbours, to the smallest node it
-    knows.  Both shorten paths, so a long chain needs few rounds, and at the end
-    every node points at its component's smallest node.  Each round's edges are
-    checkpointed into the shared checkpoint folder; the driver reads only a
-    count and a hash of them.  Rows with a NULL end or equal ends say nothing
+    Alternates two steps until every node points at its component's smallest
+    node: each node links its larger neighbours, then itself and its smaller
+    neighbours, to the smallest node it knows.  Both shorten paths, so a long
+    chain needs few rounds, and edges that already have this form need none.
+    Each round's edges are checkpointed into the shared checkpoint folder; the
+    driver reads only one count of them.  Rows with a NULL end or equal ends say nothing
     about other nodes, but a node with only such rows still gets its own label.
 
     Returns ``node``, ``component_id``.
@@ -41,15 +52,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
     links = runtime.cut_lineage(links.distinct())
     nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
-    state = None
-    while True:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         spread = _towards_smallest(both, keep_smaller=False)
         links = runtime.cut_lineage(_towards_smallest(spread, keep_smaller=True))
-        now = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if now == state or not now[0]:
-            break
-        state = now
     return nodes.join(links, nodes["node"] == links["a"], "left").select(
         "node", F.coalesce("b", "node").alias("component_id")
     )
