@@ -256,6 +256,7 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     held = held.join(parts, "node", "left").withColumn("component", F.coalesce("component_id", "node"))
     open_keys = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     held = held.drop("component_id").join(open_keys.select("key"), "key", "left_semi").join(nodes.select("node", "fold"), "node")
+    held = runtime.cut_lineage(held)
     single = held.where(F.col("holders") <= MANY)
     many = held.where(F.col("holders") > MANY).groupBy("node", "n", "component", "fold").agg(
         F.sort_array(F.collect_list(F.struct("before", "key"))).alias("k")
@@ -268,8 +269,8 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
         F.xxhash64(F.least("x.key", "y.key"), F.greatest("x.key", "y.key")).alias("key"),
     )
     rest = _meet(single, overlap).unionByName(_meet(many, overlap)).distinct()
-    links = links.unionByName(_verified(rest, nodes, docs, size, overlap))
-    parts = connected_components(links, "a", "b")
+    links = _verified(rest, nodes, docs, size, overlap)
+    parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component_id").alias("b")).unionByName(links), "a", "b")
     whole = nodes.select("node", "first").join(parts, "node", "left").withColumn("component", F.coalesce("component_id", "node"))
     smallest = whole.groupBy("component").agg(F.min("first").alias("component_id"))
     named = whole.drop("component_id").join(smallest, "component").select(F.col("node").alias("of"), "component_id")
