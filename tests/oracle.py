@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "departments providers provider_practices code_lookups ar_snapshots charge_lines surgical_cases "
-    "adt_events accounts rooms bed_census denial_lines lineitem part"
+    "adt_events accounts rooms bed_census denial_lines timecards lineitem part"
 ).split()
 
 

@@ -12,6 +12,7 @@ from wardflow import runtime, schemas
 from wardflow.functions.dates import DateLike, as_date
 from wardflow.operators.relational import sorted_for_write
 from wardflow.plans import census as plan
+from wardflow.plans import encounters
 from wardflow.sinks.tables import ParquetTable
 from wardflow.sources.tables import Tables
 
@@ -156,3 +157,17 @@ def bed_turnover_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def census_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 7) -> DataFrame:
     """Next week's occupied beds per nursing unit from the occupancy history."""
     return plan.occupancy_forecast(unit_occupancy_daily(spark, tables_dir), horizon_days)
+
+
+def census_length_of_stay_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that patients stay in each nursing unit, from consecutive census days."""
+    t = Tables(spark, tables_dir)
+    return plan.unit_stay_lengths(t["bed_census"], t["rooms"])
+
+
+def census_adt_reconciliation(spark: SparkSession, tables_dir: str, source_id: int = plan.CENSUS_SOURCE) -> DataFrame:
+    """Patients per unit and day by the bed census against those by movement events."""
+    t = Tables(spark, tables_dir)
+    own = t["adt_events"].where(F.col("source_id") == source_id).select(F.col("event_id").alias("start_event_id"))
+    stays = encounters.department_stays(t["adt_events"]).join(own, "start_event_id", "left_semi")
+    return plan.reconcile_with_stays(t["bed_census"], t["rooms"], stays, source_id)

@@ -1,4 +1,5 @@
-"""Labor jobs over a tables folder; each returns a result set and writes nothing.
+"""Labor jobs over a tables folder; each returns a result set; only
+the comparison with timecards writes a table, of cards that cannot be placed.
 
 Arrivals and post-anaesthesia cases get a pay date only if stamped at midnight;
 ``day_match="day"`` counts them at any hour.
@@ -7,7 +8,9 @@ Arrivals and post-anaesthesia cases get a pay date only if stamped at midnight;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardflow import runtime
 from wardflow.plans import labor as plan
 from wardflow.sources.tables import Tables
 
@@ -42,7 +45,7 @@ def approx_labor_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     """The med-surg transfer driver with sketched (HLL) distinct event counts."""
     t = _t(spark, tables_dir)
     return plan.med_surg_transfers(t["adt_events"], t["accounts"], t["departments"], count="approx").select(
-        "location_id", "pay_date", "location_name", plan.F.col("target_events").alias("est_events")
+        "location_id", "pay_date", "location_name", F.col("target_events").alias("est_events")
     )
 
 
@@ -107,3 +110,23 @@ def case_volume_by_location_day(spark: SparkSession, tables_dir: str) -> DataFra
 
 def midnight_event_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.midnight_event_share(_t(spark, tables_dir)["adt_events"])
+
+
+def labor_midnight_undercount(
+    spark: SparkSession, tables_dir: str, calendar: plan.PayCalendar = plan.PAY_CALENDAR,
+    facilities: tuple[int, ...] = plan.QUALIFYING_FACILITIES,
+) -> DataFrame:
+    """Staff hours that exact midnight matching misses, per pay date and label."""
+    t = _t(spark, tables_dir)
+    return plan.midnight_undercount(
+        t["surgical_cases"], t["adt_events"], t["accounts"], t["departments"], t["code_lookups"], calendar, facilities
+    )
+
+
+def labor_hours_worked(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Expected against worked hours; cards without a usable date or label go to a quarantine table in ``out_dir``."""
+    cards = plan.checked_timecards(_t(spark, tables_dir)["timecards"])
+    out_dir = out_dir or runtime.run_folder(spark, "timecards")
+    flagged = cards.where(F.size("reasons") > 0).select("*", F.explode("reasons").alias("reason")).drop("paid", "reasons")
+    flagged.write.mode("overwrite").parquet(f"{out_dir}/timecards_quarantine")
+    return plan.hours_worked(labor_hours_by_pay_period(spark, tables_dir), cards)

@@ -8,6 +8,7 @@ Loading jobs also publish into their target table with a guarded load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,7 @@ def load_ar_aging(
 def ar_aging_metrics(
     spark: SparkSession, tables_dir: str, as_of: DateLike = AS_OF, lookback_months: int = 1,
     run_ts: dt.datetime | None = None, target: str | None = None,
+    shared_providers: Sequence[str] = plan.SHARED_PROVIDERS,
 ) -> DataFrame:
     """Metric-11 rows of positive AR in the trailing window.
 
@@ -60,7 +62,8 @@ def ar_aging_metrics(
     """
     ar, dep, prov, bridge, lookups = _inputs(spark, tables_dir)
     rows = plan.ar_aging_metrics(
-        ar, dep, prov, bridge, lookups, as_of, runtime.run_timestamp(run_ts), lookback_months
+        ar, dep, prov, bridge, lookups, as_of, runtime.run_timestamp(run_ts), lookback_months,
+        shared_providers=shared_providers,
     )
     if target is not None:
         load_ar_aging(metric_table(spark, target), rows, as_of, lookback_months)
@@ -123,3 +126,16 @@ def ar_days_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days in receivables per facility and month end."""
     t = Tables(spark, tables_dir)
     return plan.days_outstanding(t["ar_snapshots"], t["charge_lines"], t["departments"])
+
+
+def ar_aging_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances by aging bucket at one month end and the next."""
+    return plan.aging_rollforward(Tables(spark, tables_dir)["ar_snapshots"])
+
+
+def practice_scorecard_monthly(
+    spark: SparkSession, tables_dir: str, shared_providers: Sequence[str] = plan.SHARED_PROVIDERS
+) -> DataFrame:
+    """Receivables, charges and denials of every practice, by month."""
+    t = Tables(spark, tables_dir)
+    return plan.practice_scorecard(*_inputs(spark, tables_dir), t["charge_lines"], t["denial_lines"], shared_providers)

@@ -34,13 +34,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow import runtime
 from wardflow.functions import bed_key, composite_key, norm, norm_eq, to_day
 from wardflow.functions.dates import DateLike, as_date, ts_literal
 from wardflow.operators.relational import flag, mark_in, not_in, stack_distinct, zero_or_missing
+from wardflow.plans.encounters import DEPARTMENT_STAYS_SQL
 from wardflow.sources.tables import code_set
 
 CENSUS_SOURCE = 3
@@ -329,6 +330,39 @@ def unit_occupancy_daily(census: DataFrame, rooms: DataFrame, source_id: int = C
     )
 
 
+def unit_stay_lengths(census: DataFrame, rooms: DataFrame, source_id: int = CENSUS_SOURCE) -> DataFrame:
+    """Length of unbroken runs of census days of one visit in one unit, per unit."""
+    days = matched_feed(census, rooms, source_id).select("location_id", "visit_id", "census_date").distinct()
+    nth = F.row_number().over(Window.partitionBy("location_id", "visit_id").orderBy("census_date"))
+    stays = days.withColumn("run", F.date_sub("census_date", nth)).groupBy("location_id", "visit_id", "run").agg(
+        F.count(F.lit(1)).alias("days"), F.min("census_date").alias("first"), F.max("census_date").alias("last")
+    )
+    bound = lambda pick: census.agg(pick(to_day("census_ts"))).scalar()
+    cut = (_c("first") == bound(F.min)) | (_c("last") == bound(F.max))
+    return stays.withColumn("cut", flag(cut)).groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("cut").alias("cut_stays"), F.avg("days").alias("mean_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
+    )
+
+
+def reconcile_with_stays(census: DataFrame, rooms: DataFrame, stays: DataFrame, source_id: int = CENSUS_SOURCE) -> DataFrame:
+    """Visits that the census, the movement ``stays`` or both put in each unit at the end of each census day."""
+    grid = _day_grid(rooms.where(_c("source_id") == source_id).select("location_id").distinct(), census)
+    last = census.agg(F.max(to_day("census_ts"))).scalar()
+    until = F.least(F.coalesce(F.date_sub(to_day("end_ts"), 1), last), last)
+    nights = stays.withColumn("until", until).where(to_day("start_ts") <= _c("until")).select(
+        F.explode(F.sequence(to_day("start_ts"), "until")).alias("census_date"),
+        _c("department_id").alias("location_id"), _c("encounter_id").alias("visit_id"), F.lit(2).alias("side"),
+    )
+    seen = matched_feed(census, rooms, source_id).select("census_date", "location_id", "visit_id", F.lit(1).alias("side"))
+    sides = seen.unionByName(nights).groupBy("census_date", "location_id", "visit_id").agg(F.bit_or("side").alias("side"))
+    count = lambda side, name: F.count_if(_c("side") == side).alias(name)
+    per = sides.groupBy("census_date", "location_id").agg(count(3, "in_both"), count(1, "census_only"), count(2, "adt_only"))
+    return grid.join(per, ["census_date", "location_id"], "left").fillna(0, ["in_both", "census_only", "adt_only"]).select(
+        "census_date", "location_id", "in_both", "census_only", "adt_only"
+    )
+
+
 def occupancy_rate_licensed(census: DataFrame, rooms: DataFrame, source_id: int = CENSUS_SOURCE) -> DataFrame:
     lic = rooms.where((_c("source_id") == source_id) & (_c("is_licensed") == 1))
     beds = lic.groupBy("location_id").agg(F.count(F.lit(1)).alias("licensed_beds"))
@@ -575,3 +609,30 @@ SELECT d AS census_date, location_id,
        count(*) FILTER (WHERE pn > 0 AND tn > 0 AND cn = 0) AS turned
 FROM s GROUP BY 1, 2
 """
+
+CENSUS_LENGTH_OF_STAY_BY_UNIT_SQL = f"""
+WITH {_OCCUPANCY_CTES},
+v AS (SELECT DISTINCT location_id, visit_id, d FROM occ),
+g AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY location_id, visit_id ORDER BY d) AS INTEGER) AS run FROM v),
+s AS (SELECT location_id, count(*) AS days, min(d) = (SELECT min(d) FROM days) OR max(d) = (SELECT max(d) FROM days) AS cut
+      FROM g GROUP BY location_id, visit_id, run)
+SELECT location_id, count(*) AS stays, count(*) FILTER (WHERE cut) AS cut_stays, avg(days) AS mean_days,
+       CAST(quantile_disc(days, 0.5) AS INTEGER) AS median_days
+FROM s GROUP BY 1
+"""
+
+CENSUS_ADT_RECONCILIATION_SQL = f"""
+WITH {_OCCUPANCY_CTES},
+stays AS (
+  SELECT s.* FROM ({DEPARTMENT_STAYS_SQL}) s
+  WHERE start_event_id IN (SELECT event_id FROM adt_events WHERE source_id = 3)),
+grid AS (SELECT d, location_id FROM days CROSS JOIN (SELECT DISTINCT location_id FROM r)),
+c AS (SELECT DISTINCT d, location_id, visit_id FROM occ),
+a AS (SELECT DISTINCT d, department_id AS location_id, encounter_id AS visit_id FROM stays JOIN days
+      ON start_ts < d + INTERVAL 1 DAY AND (end_ts IS NULL OR end_ts >= d + INTERVAL 1 DAY)),
+b AS (SELECT coalesce(c.d, a.d) AS d, coalesce(c.location_id, a.location_id) AS location_id, c.visit_id AS cv, a.visit_id AS av
+      FROM c FULL JOIN a ON c.d = a.d AND c.location_id = a.location_id AND c.visit_id = a.visit_id)
+SELECT grid.d AS census_date, grid.location_id, count(*) FILTER (WHERE cv IS NOT NULL AND av IS NOT NULL) AS in_both,
+       count(*) FILTER (WHERE cv IS NOT NULL AND av IS NULL) AS census_only, count(*) FILTER (WHERE cv IS NULL AND av IS NOT NULL) AS adt_only
+FROM grid LEFT JOIN b ON b.d = grid.d AND b.location_id = grid.location_id GROUP BY 1, 2
+"""

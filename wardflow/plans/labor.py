@@ -42,11 +42,12 @@ from wardflow.functions import (
     matches,
     norm,
     norm_eq,
+    norm_in,
     pay_date,
     to_day,
 )
 from wardflow.functions.dates import pay_date_sql
-from wardflow.operators.relational import stack
+from wardflow.operators.relational import stack, us_date
 from wardflow.sources.tables import code_set
 
 MONEY = "decimal(18,2)"
@@ -150,13 +151,14 @@ def surgery_pain_cases(cases: DataFrame, departments: DataFrame, calendar: PayCa
 
 
 def pacu_cases(
-    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact"
+    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact",
+    labels: tuple[tuple[str, str], ...] = PACU_RULES,
 ) -> DataFrame:
     """Posted cases at midnight of a paid day, or at any hour of it; unknown sites keep a NULL label."""
     x = _posted_cases(cases, departments).select(
         "location_id", "case_id",
         calendar.pay_date("service_ts", day_match).alias("pay_date"),
-        label_like("_dept_name", PACU_RULES).alias("location_name"),
+        label_like("_dept_name", labels).alias("location_name"),
     ).where(_c("pay_date").isNotNull())
     return _driver(x, F.count_distinct("case_id"))
 
@@ -213,10 +215,10 @@ def med_surg_transfers(
 
 def _arrivals(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, name_test: Column, labels: dict[str, str],
-    calendar: PayCalendar, day_match: str,
+    calendar: PayCalendar, day_match: str, facilities: tuple[int, ...],
 ) -> DataFrame:
     d = _dept(departments).where(name_test)
-    ev = qualifying_events(events, accounts, (1, 3))
+    ev = qualifying_events(events, accounts, (1, 3), facilities)
     x = ev.join(d, ev["department_id"] == d["_dept_id"], "inner").select(
         _c("department_id").alias("location_id"),
         "event_id",
@@ -228,17 +230,17 @@ def _arrivals(
 
 def emergency_arrivals(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
-    day_match: str = "exact",
+    day_match: str = "exact", labels: dict[str, str] = EMERGENCY_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
-    return _arrivals(events, accounts, departments, ends_with("_dept_name", "emergency"), EMERGENCY_LABELS, calendar, day_match)
+    return _arrivals(events, accounts, departments, ends_with("_dept_name", "emergency"), labels, calendar, day_match, facilities)
 
 
 def gastro_arrivals(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
-    day_match: str = "exact",
+    day_match: str = "exact", labels: dict[str, str] = GASTRO_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
     test = matches("_dept_name", include=("end",), exclude=("NRH",))
-    return _arrivals(events, accounts, departments, test, GASTRO_LABELS, calendar, day_match)
+    return _arrivals(events, accounts, departments, test, labels, calendar, day_match, facilities)
 
 
 # --------------------------------------------------------------- charge drivers
@@ -422,6 +424,57 @@ def hours_period_change(by_period: DataFrame, period_days: int = 14) -> DataFram
     )
 
 
+def midnight_undercount(
+    cases: DataFrame, events: DataFrame, accounts: DataFrame, departments: DataFrame, lookups: DataFrame,
+    calendar: PayCalendar = PAY_CALENDAR, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
+) -> DataFrame:
+    """Arrivals and post-anaesthesia cases at any hour against those at midnight, with the hours that differ."""
+
+    def counted(day_match: str, column: str) -> DataFrame:
+        rows = stack(
+            emergency_arrivals(events, accounts, departments, calendar, day_match, facilities=facilities),
+            gastro_arrivals(events, accounts, departments, calendar, day_match, facilities=facilities),
+            pacu_cases(cases, departments, calendar, day_match),
+        )
+        return rows.where("pay_date is not null and location_name is not null").select(
+            "pay_date", "location_name", _c("target_events").alias(column)
+        )
+
+    both = counted("day", "all_events").unionByName(counted("exact", "counted_events"), allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    sums = both.groupBy("pay_date", "location_name").agg(total("all_events"), total("counted_events"))
+    priced = sums.join(labor_rates(lookups), norm("location_name") == _c("_rate_key"), "left")
+    missed = (_c("all_events") - _c("counted_events")) * _c("_rate")
+    return priced.select("pay_date", "location_name", "all_events", "counted_events", missed.cast(MONEY).alias("missed_hours"))
+
+
+WORKED_CODES = ("Regular", "Overtime")
+
+
+def checked_timecards(timecards: DataFrame) -> DataFrame:
+    """Each timecard once, with its pay date as ``paid`` and the ``reasons`` why it cannot be placed."""
+    text = _c("pay_date")
+    paid = F.when(text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), us_date(text))
+    cards = timecards.dropDuplicates(["timecard_id"]).withColumn("paid", paid)
+    reasons = F.array(F.when(_c("paid").isNull(), F.lit("bad_pay_date")), F.when(_c("labor_label").isNull(), F.lit("no_label")))
+    return cards.withColumn("reasons", F.array_compact(reasons))
+
+
+def hours_worked(by_period: DataFrame, cards: DataFrame) -> DataFrame:
+    """Expected hours per pay date and label beside the hours on :func:`checked_timecards`."""
+    done = cards.where((F.size("reasons") == 0) & norm_in("pay_code", WORKED_CODES)).select(
+        _c("paid").alias("pay_date"), norm("labor_label").alias("location_name"), _c("hours").alias("worked_hours")
+    )
+    due = by_period.select("pay_date", norm("location_name").alias("location_name"), _c("stats_hours").alias("expected_hours"))
+    sums = due.unionByName(done, allowMissingColumns=True).groupBy("pay_date", "location_name").agg(
+        F.sum("expected_hours").cast(MONEY).alias("expected_hours"), F.sum("worked_hours").cast(MONEY).alias("worked_hours")
+    )
+    ratio = F.when(_c("expected_hours") != 0, _c("worked_hours").cast("double") / _c("expected_hours").cast("double"))
+    return sums.select(
+        "*", (_c("worked_hours") - _c("expected_hours")).cast(MONEY).alias("variance"), ratio.alias("worked_ratio")
+    )
+
+
 def charge_units_by_modality_month(charges: DataFrame, since: dt.date = CHARGES_SINCE) -> DataFrame:
     """Monthly units per modality; a charge with two flags counts for both."""
     flags = [("ct", "is_ct"), ("mri", "is_mri"), ("ultrasound", "is_ultrasound")]
@@ -661,3 +714,38 @@ SELECT department_id, event_type, count(DISTINCT event_id) AS events,
        count(DISTINCT CASE WHEN {_midnight_sql('event_ts')} THEN event_id END) / count(DISTINCT event_id) AS share
 FROM adt_events GROUP BY 1, 2
 """
+
+
+def _any_hour(sql: str, ts: str) -> str:
+    return sql.replace(f"CASE WHEN {_midnight_sql(ts)} THEN", "CASE WHEN TRUE THEN").replace(f"AND {_midnight_sql(ts)}", "")
+
+
+_EXACT = [(LABOR_EMERGENCY_ARRIVALS_SQL, "e.event_ts"), (LABOR_GASTRO_ARRIVALS_SQL, "e.event_ts"), (LABOR_PACU_CASES_SQL, "c.service_ts")]
+
+LABOR_MIDNIGHT_UNDERCOUNT_SQL = f"""
+WITH d AS ({" UNION ALL BY NAME ".join(_any_hour(*x) for x in _EXACT)}),
+x AS ({" UNION ALL BY NAME ".join(sql for sql, _ in _EXACT)}),
+a AS (SELECT pay_date, location_name, sum(target_events) AS n FROM d GROUP BY 1, 2),
+c AS (SELECT pay_date, location_name, sum(target_events) AS n FROM x GROUP BY 1, 2)
+SELECT a.pay_date, a.location_name, CAST(a.n AS BIGINT) AS all_events, CAST(coalesce(c.n, 0) AS BIGINT) AS counted_events,
+       CAST((a.n - coalesce(c.n, 0)) * r.amount AS DECIMAL(18,2)) AS missed_hours
+FROM a LEFT JOIN c USING (pay_date, location_name)
+LEFT JOIN (SELECT DISTINCT code_id, code, amount FROM code_lookups WHERE code_set = 'labor_rate') r
+  ON lower(rtrim(a.location_name)) = lower(rtrim(r.code))
+WHERE a.pay_date IS NOT NULL AND a.location_name IS NOT NULL
+"""
+
+LABOR_HOURS_WORKED_SQL = f"""
+WITH due AS (
+  SELECT pay_date, lower(rtrim(location_name)) AS location_name, sum(stats_hours) AS hours FROM ({LABOR_HOURS_BY_PAY_PERIOD_SQL}) GROUP BY 1, 2),
+cards AS (
+  SELECT DISTINCT timecard_id, lower(rtrim(labor_label)) AS location_name, hours,
+         CASE WHEN regexp_full_match(pay_date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN CAST(try_strptime(pay_date, '%m/%d/%Y') AS DATE) END AS pay_date
+  FROM timecards WHERE lower(rtrim(pay_code)) IN ('regular', 'overtime')),
+done AS (SELECT pay_date, location_name, sum(hours) AS hours FROM cards WHERE pay_date IS NOT NULL AND location_name IS NOT NULL GROUP BY 1, 2)
+SELECT pay_date, location_name, CAST(due.hours AS DECIMAL(18,2)) AS expected_hours, CAST(done.hours AS DECIMAL(18,2)) AS worked_hours,
+       CAST(done.hours - due.hours AS DECIMAL(18,2)) AS variance,
+       CASE WHEN due.hours <> 0 THEN CAST(done.hours AS DOUBLE) / CAST(due.hours AS DOUBLE) END AS worked_ratio
+FROM due FULL JOIN done USING (pay_date, location_name)
+"""

@@ -334,6 +334,77 @@ def top_payers_by_rows(ar: DataFrame, min_share: float = 0.02) -> DataFrame:
     )
 
 
+def month_ends(ar: DataFrame) -> DataFrame:
+    """Last ``snapshot_date`` of every calendar month, with the one before and after it; one row per month."""
+    ends = ar.groupBy(month_start("snapshot_date")).agg(F.max("snapshot_date").alias("d")).where("d is not null")
+    listed = ends.agg(F.array_sort(F.collect_list("d")).alias("all"))
+    return listed.select("all", F.posexplode("all").alias("i", "snapshot_date")).select(
+        "snapshot_date", F.when(_c("i") > 0, F.get("all", _c("i") - 1)).alias("prior_end"), F.get("all", _c("i") + 1).alias("next_end")
+    )
+
+
+def aging_rollforward(ar: DataFrame) -> DataFrame:
+    """Balances that opened, cleared or moved between buckets from one month end to the next.
+
+    A transaction's latest row of a month end counts.  It is the closing side of
+    that month end and the opening side of the next, so both sides meet in one
+    grouping instead of a self-join.
+    """
+    ends = F.broadcast(month_ends(ar))  # one row per month
+    latest = ar.select("snapshot_date", "txn_id", "loaded_ts", "amount", "age_days").join(ends, "snapshot_date")
+    latest = latest.groupBy("snapshot_date", "prior_end", "next_end", "txn_id").agg(
+        F.max(F.struct("loaded_ts", "amount", "age_days")).alias("x")
+    ).where("x.amount > 0")
+    bucket, nothing = F.coalesce(aging_bucket(_c("x.age_days")), F.lit("unknown")), F.lit(0).cast(MONEY)
+    side = lambda at, opening, closing: F.struct(
+        at.alias("at"), F.when(F.lit(opening), bucket).alias("was"), F.when(F.lit(closing), bucket).alias("is"),
+        (_c("x.amount") if opening else nothing).alias("opening"), (_c("x.amount") if closing else nothing).alias("closing"),
+    )
+    here = F.when(_c("prior_end").isNotNull(), _c("snapshot_date"))  # the first month end has nothing to compare with
+    sides = latest.select("txn_id", F.inline(F.array(side(here, False, True), side(_c("next_end"), True, False))))
+    moved = sides.where("at is not null").groupBy("at", "txn_id").agg(
+        F.coalesce(F.max("was"), F.lit("none")).alias("from_bucket"), F.coalesce(F.max("is"), F.lit("none")).alias("to_bucket"),
+        F.sum("opening").alias("opening"), F.sum("closing").alias("closing"),
+    )
+    return moved.groupBy(_c("at").alias("snapshot_date"), "from_bucket", "to_bucket").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("opening").cast(MONEY).alias("opening"), F.sum("closing").cast(MONEY).alias("closing")
+    )
+
+
+def practice_scorecard(
+    ar: DataFrame, departments: DataFrame, providers: DataFrame, bridge: DataFrame, lookups: DataFrame,
+    charges: DataFrame, denials: DataFrame, shared_providers: Sequence[str] = SHARED_PROVIDERS,
+) -> DataFrame:
+    """Month-end receivables, charges and denials of every practice, by month.
+
+    Receivables follow the attribution of the aging job; charges and denials
+    belong to their department's practice.  Facts are summed per department
+    before they meet the dimensions.
+    """
+    owed = ar.where("amount > 0").join(F.broadcast(month_ends(ar).select("snapshot_date")), "snapshot_date", "left_semi")
+    owed = owed.groupBy(month_start("snapshot_date").alias("month"), "provider_id", "department_id", "post_date").agg(
+        F.sum("amount").alias("receivable"), F.sum(F.when(_c("age_days") > 90, _c("amount"))).alias("over_90")
+    )
+    owed = attribute_practice(owed, departments, providers, bridge, lookups, shared_providers)
+
+    known = code_set(lookups, "practice").select(_c("code_id").alias("practice_id"))
+    owner = departments.select(_c("department_id").alias("_dept"), "practice_id").join(known, "practice_id", "left_semi")
+    made = charges.where(norm_eq("txn_type", "Charge") & norm_eq("status", "Active"))
+    made = made.groupBy(month_start("service_ts").alias("month"), "department_id").agg(F.sum("charge_amount").alias("charges"))
+    lost = denials.select("denial_id", "department_id", "post_date", "denied_amount", "recovery_amount").distinct()
+    lost = lost.groupBy(month_start("post_date").alias("month"), "department_id").agg(
+        F.sum("denied_amount").alias("denied"), F.sum("recovery_amount").alias("recovered")
+    )
+    activity = made.unionByName(lost, allowMissingColumns=True).join(owner, _c("department_id") == _c("_dept"), "left")
+    every = owed.select("month", "practice_id", "receivable", "over_90").unionByName(
+        activity.select("month", "practice_id", "charges", "denied", "recovered"), allowMissingColumns=True
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c)
+    sums = every.groupBy("month", "practice_id").agg(*[total(c) for c in ("receivable", "over_90", "charges", "denied", "recovered")])
+    share = F.when(_c("receivable") != 0, _c("over_90").cast("double") / _c("receivable").cast("double"))
+    return sums.select("month", "practice_id", "receivable", "over_90", share.alias("over_90_share"), "charges", "denied", "recovered")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the source tables, as plain statements of
 # what each result holds.  Parameters are the jobs' defaults: as_of 2024-06-15,
@@ -479,3 +550,45 @@ SELECT coalesce(o.d, m.d) AS snapshot_date, coalesce(o.site_code, m.site_code) A
        CASE WHEN charged > 0 THEN CAST(coalesce(receivable, 0) AS DOUBLE) / (CAST(charged AS DOUBLE) / 90) END AS days_outstanding
 FROM owed o FULL JOIN made m ON o.d = m.d AND o.site_code IS NOT DISTINCT FROM m.site_code
 """
+
+AR_AGING_ROLLFORWARD_SQL = f"""
+WITH ends AS (SELECT max(snapshot_date) AS d FROM ar_snapshots GROUP BY date_trunc('month', snapshot_date)),
+steps AS (SELECT d, lag(d) OVER (ORDER BY d) AS before FROM ends),
+open AS (
+  SELECT snapshot_date AS d, txn_id, amount, coalesce({AGING_BUCKET_SQL}, 'unknown') AS bucket
+  FROM ar_snapshots WHERE snapshot_date IN (SELECT d FROM ends)
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, txn_id
+    ORDER BY loaded_ts DESC, amount DESC NULLS LAST, age_days DESC NULLS LAST) = 1),
+now AS (SELECT s.d AS at, o.* FROM steps s JOIN open o ON o.d = s.d WHERE s.before IS NOT NULL AND o.amount > 0),
+old AS (SELECT s.d AS at, o.* FROM steps s JOIN open o ON o.d = s.before WHERE o.amount > 0)
+SELECT coalesce(now.at, old.at) AS snapshot_date, coalesce(old.bucket, 'none') AS from_bucket,
+       coalesce(now.bucket, 'none') AS to_bucket, count(*) AS txns,
+       CAST(coalesce(sum(old.amount), 0) AS DECIMAL(18,2)) AS opening, CAST(coalesce(sum(now.amount), 0) AS DECIMAL(18,2)) AS closing
+FROM now FULL JOIN old ON now.at = old.at AND now.txn_id = old.txn_id GROUP BY 1, 2, 3
+"""
+
+PRACTICE_SCORECARD_MONTHLY_SQL = f"""
+WITH owner AS (
+  SELECT department_id, practice_id FROM departments
+  WHERE practice_id IN (SELECT code_id FROM code_lookups WHERE code_set = 'practice')),
+owed AS (
+  SELECT date_trunc('month', snapshot_date) AS month, practice_id, amount, age_days
+  FROM ({ATTRIBUTION_SQL.format(source='ar_snapshots')})
+  WHERE amount > 0 AND snapshot_date IN (SELECT max(snapshot_date) FROM ar_snapshots GROUP BY date_trunc('month', snapshot_date))),
+every AS (
+  SELECT month, practice_id, amount AS receivable, CASE WHEN age_days > 90 THEN amount END AS over_90,
+         NULL AS charges, NULL AS denied, NULL AS recovered FROM owed
+  UNION ALL
+  SELECT date_trunc('month', service_ts), practice_id, NULL, NULL, charge_amount, NULL, NULL
+  FROM charge_lines LEFT JOIN owner USING (department_id)
+  WHERE lower(rtrim(txn_type)) = 'charge' AND lower(rtrim(status)) = 'active'
+  UNION ALL
+  SELECT date_trunc('month', post_date), practice_id, NULL, NULL, NULL, denied_amount, recovery_amount
+  FROM (SELECT DISTINCT * FROM denial_lines) LEFT JOIN owner USING (department_id))
+SELECT CAST(month AS DATE) AS month, practice_id, CAST(coalesce(sum(receivable), 0) AS DECIMAL(18,2)) AS receivable,
+       CAST(coalesce(sum(over_90), 0) AS DECIMAL(18,2)) AS over_90,
+       CAST(coalesce(sum(over_90), 0) AS DOUBLE) / CAST(sum(receivable) AS DOUBLE) AS over_90_share,
+       CAST(coalesce(sum(charges), 0) AS DECIMAL(18,2)) AS charges, CAST(coalesce(sum(denied), 0) AS DECIMAL(18,2)) AS denied,
+       CAST(coalesce(sum(recovered), 0) AS DECIMAL(18,2)) AS recovered
+FROM every GROUP BY 1, 2
+"""
