@@ -3,8 +3,8 @@
 Each job writes its flagged rows (long form: source columns, ``reason``,
 ``rows``) to a quarantine table and, where the feed is loaded onward, its
 clean rows to a validated table, both under ``out_dir`` (a new run folder in
-the shared checkpoint folder by default).  The returned counts are computed
-from the written quarantine table, so the checks run once.
+the shared checkpoint folder by default).  Counts come from the written
+quarantine table where that is enough.
 """
 
 from __future__ import annotations
