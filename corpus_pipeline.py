@@ -22,8 +22,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies, and one of equal rows."""
-    found = similar.similar_documents(docs)
+    """Keeps the document with the smallest id of every group of near copies, and one of equal rows.
+
+    Near copies share at least 80% of their runs of five words.
+    """
+    found = similar.similar_documents(docs, size=5, percent=80)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
     kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
     return kept.dropDuplicates(["doc_id", "text"])
