@@ -204,3 +204,15 @@ def test_main_text_of_a_page():
     assert pages.main_text(page) == f"A&B story\n\n{prose}More.\n\nShort end."
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<p></p>") == ""
     assert pages.main_text("<p>Only a line") == "Only a line"
+
+
+@pytest.mark.parametrize("prose", [
+    "Река была широкой, и лодка старика стояла на другом берегу, как и всегда, когда он уходил в город.",
+    "Rzeka była szeroka, więc łódka starego rybaka stała przy drugim brzegu, jak zawsze, kiedy szedł do miasta.",
+    "河面很宽，老人的小船像往常一样停在对岸，他每次进城的时候都把它留在那里。",
+])
+def test_main_text_in_languages_without_known_stop_words(prose):
+    page = f"<h1>1</h1><p>{prose}</p><p><a href=/a>{prose}</a></p><p>{prose}</p><ul><li><a href=/b>{prose[:9]}</a></ul>"
+    assert pages.main_text(page) == f"1\n\n{prose}\n\n{prose}"
+    english = "The river was wide and the boat of the old man lay on the other side of it, as it always did."
+    assert pages.main_text(f"{page}<p>{english}").count(prose) == 2

@@ -2,9 +2,9 @@
 
 A page is cut into blocks at its block tags, and those inside menus, footers,
 sidebars, forms, adverts, notices and comments are left out.  The first pass
-decides the others by length, stop words and links.  The second lets every
-undecided block take over the label of the nearest decided one, where blocks of
-the same section count as nearer than any other.
+decides the others by length, links and, where the language's are known, stop
+words.  The second lets every undecided block take over the label of the nearest
+decided one, where blocks of the same section count as nearer than any other.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ STOP_WORDS = frozenset(
     auf aus bei das dem den der des die ein eine für im in ist mit nicht sich sie sind und von war wird zu
     al como con del el en es esta los las más no para pero por que se su una y""".split()
 )
+#: The last letter of the Latin script's main blocks, and letters that stand for a syllable or a word.
+LATIN = "\u024f"
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Elements whose text is never shown or never prose.
 SILENT = frozenset("script style noscript template textarea select option button iframe object svg title".split())
 #: Elements that hold no article text, and words in ``class``, ``id`` or ``role`` that say the same.
@@ -113,14 +116,37 @@ class Blocks(HTMLParser):
             self.links += len(data.strip()) * self.link
 
 
-def decide(block: Block, shortest: int = 70, stop_words: float = 0.1, links: float = 0.3) -> bool | None:
-    """Whether a block is main text; None if it alone doesn't tell."""
-    if block.links > links * len(block.text):
-        return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    if len(block.text) >= shortest and sum(w in STOP_WORDS for w in words) >= stop_words * len(words) > 0:
-        return True
-    return None
+def extent(text: str) -> int:
+    """Length in letters of an alphabet; a letter that stands for a syllable or a word counts as three."""
+    return len(text) if text.isascii() else len(text) + 2 * len(DENSE.findall(text))
+
+
+def decide(blocks: list[Block], shortest: int = 70, stop_words: float = 0.1, links: float = 0.3) -> list[bool | None]:
+    """Whether each block of a page is main text; None if it alone doesn't tell.
+
+    Stop words tell only in their own languages.  In other scripts, and on pages
+    where over a quarter of the long text lacks them, every long block with few
+    links is main text.
+    """
+    labels: list[bool | None] = []
+    lacking: dict[int, int] = {}  # words of long blocks in Latin script with too few stop words
+    total = 0
+    for i, block in enumerate(blocks):
+        labels.append(False if block.links > links * len(block.text) else None)
+        if labels[i] is None and extent(block.text) >= shortest:
+            words = re.findall(r"[^\W\d_]+", block.text.lower())
+            if 2 * sum(extent(w) for w in words if w[0] > LATIN) > sum(map(extent, words)):
+                labels[i] = True
+                continue
+            total += len(words)
+            if sum(w in STOP_WORDS for w in words) >= stop_words * len(words) > 0:
+                labels[i] = True
+            elif words:
+                lacking[i] = len(words)
+    if 4 * sum(lacking.values()) > total:
+        for i in lacking:
+            labels[i] = True
+    return labels
 
 
 def main_text(html: str | None) -> str:
@@ -130,7 +156,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = [b for b in parser.found if not b.aside]
-    labels = [decide(b) for b in blocks]
+    labels = decide(blocks)
     nearest = [(3 * len(blocks), True)] * len(blocks)  # distance and label; main text if nothing is decided
     last: dict[int, int] = {}
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
