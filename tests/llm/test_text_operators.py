@@ -216,3 +216,24 @@ def test_main_text_in_languages_without_known_stop_words(prose):
     assert pages.main_text(page) == f"1\n\n{prose}\n\n{prose}"
     english = "The river was wide and the boat of the old man lay on the other side of it, as it always did."
     assert pages.main_text(f"{page}<p>{english}").count(prose) == 2
+
+
+def test_main_text_inside_forms_and_elements_named_after_their_surroundings():
+    prose = "The river was wide and the boat of the old man lay on the other side of it, as it always did."
+    more = "It was the dog that saw the man first, and it ran along the river to be with him on the way to the town."
+    article, side = f"<h1>Boat</h1><p>{prose}</p><p>{prose}</p>", f"<div class=sidebar><p>{more}</p></div>"
+    comments = f"<div id=comments><article><p>{more}</p><p>{more}</p><p>{more}</p></article></div>"
+    want = f"Boat\n\n{prose}\n\n{prose}"
+    for page in (
+        f'<div class="content has-sidebar">{article}{side}</div>',
+        f'<div class="content has-sidebar"><article>{article}</article>{side}</div>{comments}',
+        f'<form id=aspnetForm><nav><a href=/>Home</a></nav><div>{article}</div>{side}</form>',
+        f'<form><main class="social menu">{article}{side}</main></form><div class="cookie-notice"><p>{more * 9}</p></div>',
+        f'<article class="post comments-open"><div class="text share">{article}</div>{side}{comments}</article>',
+        f'<div class="notice"><main>{article}</main></div><form><p>{more}</p></form>',
+        f'<div class="page no-sidebar"><div class="post">{article}</div></div>{comments}',
+    ):
+        assert pages.main_text(page) == want, page
+    teaser = f"<div class=sidebar><article><p>{more}</p></article></div>"
+    assert pages.main_text(f'<div class="has-menu">{article * 2}</div>{teaser}') == f"{want}\n\n{want}"
+    assert want in pages.main_text(f'<div class="has-menu">{article}</div>{teaser}')

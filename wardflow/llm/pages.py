@@ -1,7 +1,8 @@
 """Main text of web pages by block rules in two passes.
 
 A page is cut into blocks at its block tags, and those inside menus, footers,
-sidebars, forms, adverts, notices and comments are left out.  The first pass
+sidebars, forms, adverts, notices and comments are left out, unless what looks
+like one holds the article.  The first pass
 decides the others by length, links and, where the language's are known, stop
 words.  The second lets every undecided block take over the label of the nearest
 decided one, where blocks of the same section count as nearer than any other.
@@ -30,13 +31,19 @@ DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020
 #: Elements whose text is never shown or never prose.
 SILENT = frozenset("script style noscript template textarea select option button iframe object svg title".split())
 #: Elements that hold no article text, and words in ``class``, ``id`` or ``role`` that say the same.
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+ASIDE = frozenset("nav footer aside menu dialog".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|modal|comments?|"
     r"replies|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|related|share|social|newsletter|subscribe|"
     r"complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that stand for what an element holds, however much that is, and not for what is beside its text.
+NEVER_ARTICLE = re.compile(
+    r"(?:^|\s)(?:ads?|adverts?|advertisement|sponsored|cookies?|consent|comments?|replies|disqus)"
+    r"(?:[_-](?:area|list|section|thread|banner|notice|bar|box))*(?=\s|$)",
+    re.IGNORECASE,
+)
 SECTIONS = frozenset("article main section div nav footer aside header form ul ol dl table menu dialog".split())
 BLOCKS = SECTIONS | frozenset(
     "html head body p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figure figcaption fieldset legend summary details".split()
@@ -48,18 +55,28 @@ VOID = frozenset("br hr img input meta link area base col embed source track wbr
 class Block:
     text: str
     links: int  # characters inside links
-    aside: bool
     section: int
 
 
+@dataclass
+class Section:
+    """The page, an article or main element, or an element that seems to hold no article text."""
+
+    parent: int
+    tag: str
+    aside: bool  # by its tag
+    never: bool  # by a name of NEVER_ARTICLE
+    maybe: bool  # a form, or by another name
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page, with where they stand."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, aside, section
-        self.sections = 0
+        self.open: list[tuple[str, int]] = [("", 0)]  # element, section
+        self.sections = [Section(0, "", False, False, False)]
         self.silent: list[str] = []
         self.link = False
         self.parts: list[str] = []
@@ -68,8 +85,7 @@ class Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, aside, section = self.open[-1]
-            self.found.append(Block(text, self.links, aside, section))
+            self.found.append(Block(text, self.links, self.open[-1][1]))
         self.parts, self.links = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,14 +99,16 @@ class Blocks(HTMLParser):
             self.flush()
             self.link = False
         if tag in SECTIONS:
-            _, aside, section = self.open[-1]
-            inner = any(t in ("article", "main") for t, _, _ in self.open)
-            named = any(k in ("class", "id", "role") and v and ASIDE_NAMES.search(v) for k, v in attrs)
-            aside = aside or tag in ASIDE or named or (tag == "header" and not inner)
-            if tag in ("article", "main") or aside != self.open[-1][1]:
-                self.sections += 1
-                section = self.sections
-            self.open.append((tag, aside, section))
+            section = self.open[-1][1]
+            article = tag in ("article", "main")
+            aside = tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
+            names = [v for k, v in attrs if k in ("class", "id", "role") and v]
+            never = tag != "main" and any(NEVER_ARTICLE.search(v) for v in names)
+            maybe = tag == "form" or (not article and any(ASIDE_NAMES.search(v) for v in names))
+            if article or aside or never or maybe:
+                self.sections.append(Section(section, tag, aside, never, maybe))
+                section = len(self.sections) - 1
+            self.open.append((tag, section))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -149,14 +167,65 @@ def decide(blocks: list[Block], shortest: int = 70, stop_words: float = 0.1, lin
     return labels
 
 
+def surely_aside(sections: list[Section]) -> list[bool]:
+    """Per section whether its tag or name, or that of one around it, rules out article text."""
+    main = [s.tag == "main" for s in sections]
+    for i in range(len(sections) - 1, 0, -1):
+        main[sections[i].parent] |= main[i]
+    out = [False]
+    for s, holds_main in zip(sections[1:], main[1:], strict=True):
+        out.append(out[s.parent] or s.aside or (s.never and not holds_main))
+    return out
+
+
+def likely_aside(sections: list[Section], blocks: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Per section whether it, or one around it, is a form or has a name of ``ASIDE_NAMES``, and doesn't hold the article.
+
+    Articles are ``article`` elements with main text, at least a third as long as the
+    longest; else ``main``; else, or if these are a small part of the text, the page.
+    What holds one, or most of the text of the one it stands in, is not aside.  The
+    page counts as one too if the articles are less than half of it.
+    """
+    text, prose = [0] * len(sections), [False] * len(sections)
+    for block, label in zip(blocks, labels, strict=True):
+        if label is not False:
+            text[block.section] += extent(block.text)
+            prose[block.section] |= label is True
+    for i in range(len(sections) - 1, 0, -1):
+        text[sections[i].parent] += text[i]
+        prose[sections[i].parent] |= prose[i]
+    articles = {0}
+    for tag in ("article", "main"):
+        found = [i for i, s in enumerate(sections) if s.tag == tag and prose[i]]
+        longest = max((text[i] for i in found), default=0)
+        found = {i for i in found if 3 * text[i] >= longest}
+        if found and 4 * sum(text[i] for i in found) >= text[0]:
+            articles = found
+            break
+    holds = [i in articles or s.tag == "main" for i, s in enumerate(sections)]
+    for i in range(len(sections) - 1, 0, -1):
+        holds[sections[i].parent] |= holds[i]
+    out, within = [False], [0 if 2 * sum(text[i] for i in articles) < text[0] or 0 in articles else None]
+    for i, s in enumerate(sections[1:], 1):
+        article = within[s.parent]
+        most = article is not None and 2 * text[i] > text[article]
+        out.append(out[s.parent] or (s.maybe and not holds[i] and not most))
+        within.append(i if i in articles else article)
+    return out
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text, joined by blank lines; empty if there are none."""
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    blocks = [b for b in parser.found if not b.aside]
+    aside = surely_aside(parser.sections)
+    blocks = [b for b in parser.found if not aside[b.section]]
     labels = decide(blocks)
+    aside = likely_aside(parser.sections, blocks, labels)
+    labels = [x for b, x in zip(blocks, labels, strict=True) if not aside[b.section]]
+    blocks = [b for b in blocks if not aside[b.section]]
     nearest = [(3 * len(blocks), True)] * len(blocks)  # distance and label; main text if nothing is decided
     last: dict[int, int] = {}
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
