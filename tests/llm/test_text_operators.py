@@ -115,7 +115,7 @@ def valid(kind, text):
 def test_identifiers_match_plain_expressions(spark):
     # addresses and numbers are made up for the test
     texts = [None, "", "é a@b.c_d@e.f 300.1.2.3.4 1.2.3.4.5.6.7.8", "4111 1111 1111 1111  5 -4111-1111-1111-1111 +1 (234) 555-1234",
-             "a" * 100000 + "@x", "1" * 50000, "a@" + "b." * 9000 + "c", "1 " * 9000, "+1" + "(" * 9000, "😀 a.b@c.d é+", "%@a.b..c@d.e 0001.2.3.004 1..2 +12345678 9"]
+             "a" * 100000 + "@x", "1" * 50000, "a@" + "b." * 9000 + "c", "1 " * 9000, "+1" + "(" * 9000, "😀 a.b@c.d é+", "%@a.b..c@d.e 0001.2.3.004 1..2 +12345678 9", "code " + "12 " * 50000, "ab (1) " * 9000]
     got = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.kind != "context"] for r in got}
     for i, text in enumerate(texts):
@@ -130,6 +130,23 @@ def test_contexts_of_known_identifiers_find_others(spark):
     assert {k: v for k, v in extra.items() if v} == {20: ["QX-77-1234"]}
 
 
+@pytest.mark.parametrize("known, others", [
+    ("+1 (017) 555-77{:02}", ["(017) 555-7713", "017 555 7713", "1 (017) 555-7713"]),
+    ("4111 1111 1111 1111", ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"]),
+    ("{}@mail.example.com", ["QX-77-1234", "12 34 567890"]),
+])
+def test_contexts_of_identifiers_with_blanks_or_without_digits(spark, known, others):
+    # made up for the test
+    codes = [known.format(i if "{:" in known else "abcdefghijklmnopqrst"[i] * 3) for i in range(20)]
+    if known[0] == "4":  # other card numbers, each with its check digit
+        numbers = [f"4111 1111 1111 1{i:02}" for i in range(20)]
+        codes = [next(f"{n}{d}" for d in range(10) if valid("card", f"{n}{d}")) for n in numbers]
+    texts = [f"well, reach: {x} left" for x in codes] + [f"so reach: {x}, left" for x in others] + ["in version: 2024 12 311 of it", "reach: 1 2 of them"]
+    got = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    extra = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "context"] for r in got}
+    assert {k: v for k, v in extra.items() if v} == {20 + i: [x] for i, x in enumerate(others)}
+
+
 def test_languages_of_held_out_texts():
     sentences = {
         "en": "the house of the old man was near the river and he went there with his dog",

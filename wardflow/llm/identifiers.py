@@ -2,7 +2,7 @@
 
 E-mail, IP, card and phone numbers have fixed formats.  Others are found by
 bootstrapping.  A pattern is the word and the punctuation before an instance, a
-string with digits.  Instances of known format are the seeds.  In a few rounds
+string or groups with digits.  Identifiers of known format are the seeds.  In a few rounds
 patterns are scored by the share of sure instances that they introduce, and
 instances by the patterns that introduce them.  What a good pattern introduces
 counts as an identifier too.
@@ -28,16 +28,23 @@ FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: A word, up to six other characters, and a string of six or more characters with a digit.
+#: A word and up to six other characters.
+BEFORE = r"(?<!\p{L})\p{L}{2,24}+[^\p{L}\p{N}]{1,6}+"
+LONGEST_BEFORE = 31  # with the character that the word may not continue
+#: Up to eight letters and digits, and what may stand between two of them: a blank, a hyphen, or brackets around digits.
+GROUP = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{1,8}+(?![A-Za-z0-9]|[._%+@][A-Za-z0-9])"
+BETWEEN = r"(?:[ -]?\((?=[0-9]{1,6}\))|(?<=\([0-9]{1,6})\)[ -]?|[ -])"
+#: BEFORE, and groups with digits (bank codes of four capitals may stand among them) or a string of six or more characters with a digit.
 MENTION = (
-    r"(?<!\p{L})\p{L}{2,24}+[^\p{L}\p{N}]{1,6}+"
-    r"(?=[A-Za-z._%+@-]*+[0-9])[A-Za-z0-9]++(?:[._%+@-]++[A-Za-z0-9]++)*+(?<=[^\s]{6})"
+    rf"{BEFORE}(?:{GROUP}(?:{BETWEEN}(?:{GROUP}|[A-Z]{{4}}(?= [0-9])))++|"
+    r"(?=[A-Za-z._%+@-]*+[0-9])[A-Za-z0-9]++(?:[._%+@-]++[A-Za-z0-9]++)*+(?<=[^\s]{6}))"
 )
-INSTANCE = r"^\p{L}++[^\p{L}\p{N}]++"
+#: What stands before the instance in a mention; a bracket around its first digits belongs to the instance.
+INSTANCE = r"^\p{L}++[^\p{L}\p{N}]+?(?=\([0-9]+\)|[\p{L}\p{N}])"
 #: Keys of 32 or more hexadecimal digits are seeds besides the formats above.
 KEY = "^[0-9a-fA-F]{32,}$"
 
-SPANS = "array<struct<start: bigint, end: bigint, text: string>>"
+SPANS = "array<struct<start: bigint, end: bigint, text: string, before: string>>"
 
 
 @dataclass(frozen=True)
@@ -71,16 +78,19 @@ VALID = {
 }
 
 
-def _located(docs: DataFrame, name: str, pattern: str) -> DataFrame:
-    """Adds ``name``: all matches in ``text`` with their places in code points."""
+def _located(docs: DataFrame, name: str, pattern: str, before: int = 0) -> DataFrame:
+    """Adds ``name``: all matches in ``text`` with their places in code points and up to ``before`` characters before them."""
     docs = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    between = F.when(F.size("_found") > 0, F.transform(F.split("text", pattern, -1), F.length))
+    part = lambda x: F.struct(F.length(x).alias("length"), F.right(x, F.lit(before)).alias("end"))
+    between = F.when(F.size("_found") > 0, F.transform(F.split("text", pattern, -1), part))
     docs = docs.withColumn("_between", between)
 
     def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.get("_between", i)
+        start = state["at"] + F.get("_between", i)["length"]
         end = start + F.length(F.get("_found", i))
-        match = F.struct(start.alias("start"), end.alias("end"), F.get("_found", i).alias("text"))
+        match = F.struct(
+            start.alias("start"), end.alias("end"), F.get("_found", i).alias("text"), F.get("_between", i)["end"].alias("before")
+        )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(match)).alias("spans"))
 
     none = F.array().cast(SPANS)
@@ -90,9 +100,12 @@ def _located(docs: DataFrame, name: str, pattern: str) -> DataFrame:
 
 
 def _valid_spans(kind: str) -> Column:
-    """The matches of one format that are valid, as ``kind``, ``start``, ``end``."""
-    valid = F.filter(kind, lambda x: VALID[kind](x["text"]))
-    return F.transform(valid, lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    """The matches of one format that are valid, as ``kind``, ``start``, ``end``, and ``instance`` with its ``pattern``."""
+    pattern = lambda x: F.lower(F.regexp_extract(x["before"], f"{BEFORE}$", 0))
+    return F.transform(F.filter(kind, lambda x: VALID[kind](x["text"])), lambda x: F.struct(
+        F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
+        x["text"].alias("instance"), pattern(x).alias("pattern"),
+    ))
 
 
 def _good_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -119,22 +132,26 @@ def find_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Data
     """
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for kind, pattern in FORMATS.items():
-        found = _located(found, kind, pattern)
+        found = _located(found, kind, pattern, LONGEST_BEFORE)
         found = found.withColumn(kind, _valid_spans(kind))
     found = _located(found, "mention", MENTION)
     # only the spans are kept, and each row gets a number of its own
     found = runtime.cut_lineage(found.drop("text")).withColumn("row", F.monotonically_increasing_id())
 
-    found = found.select("row", "doc_id", F.concat(*FORMATS).alias("known"), "mention")
+    formats = F.concat(*FORMATS)
+    known = F.transform(formats, lambda x: F.struct(*(x[c].alias(c) for c in ("kind", "start", "end"))))
+    seeds = found.select(F.explode(formats).alias("x")).select("x.pattern", "x.instance", F.lit(True).alias("seed")).where("pattern != ''")
+    found = found.select("row", "doc_id", known.alias("known"), "mention")
     mentions = found.select("row", "known", F.explode("mention").alias("m")).withColumn("instance", F.regexp_replace("m.text", INSTANCE, ""))
     start = F.col("m.end") - F.length("instance")
-    mentions = mentions.select(
+    mentions = mentions.where(F.length(F.regexp_replace("instance", r"[\s()]", "")) >= 6).select(
         "row", "instance", start.alias("start"), F.col("m.end").alias("end"),
         F.lower(F.substring("m.text", F.lit(1), F.length("m.text") - F.length("instance"))).alias("pattern"),
         F.exists("known", lambda k: (k["start"] < F.col("m.end")) & (k["end"] > start)).alias("known"),
+        F.col("instance").rlike(KEY).alias("seed"),
     )
-    mentions = mentions.withColumn("seed", F.col("known") | F.col("instance").rlike(KEY))
-    good = _good_patterns(mentions.select("pattern", "instance", "seed"), settings)
+    edges = mentions.where("seed or not known").select("pattern", "instance", "seed").unionByName(seeds)
+    good = _good_patterns(edges, settings)
     more = mentions.where("not known").join(good, "pattern", "left_semi").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end"))).alias("more")
     )
