@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import decontaminate, identifiers, language, mixing, nearest, pages, sharding, similar, toxicity, urls
+from wardflow.llm import decontaminate, fingerprints, identifiers, language, mixing, nearest, pages, sharding, similar, toxicity, urls
 from wardflow.sources.tables import Tables
 
 
@@ -92,3 +92,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, t["labels"].where(~language.held_out(F.col("doc_id"))))
     scored = toxicity.score_toxicity(docs, model, column="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their fingerprint and the group that chains of similar fingerprints connect."""
+    found = fingerprints.near_duplicates(Tables(spark, tables_dir)["documents"], size=4, distance=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
