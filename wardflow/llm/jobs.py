@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import decontaminate, fingerprints, identifiers, language, mixing, nearest, pages, sharding, similar, toxicity, urls
+from wardflow.llm import decontaminate, divergence, fingerprints, identifiers, language, mixing, nearest, pages, sharding, similar, toxicity, urls
 from wardflow.sources.tables import Tables
 
 
@@ -98,3 +98,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with their fingerprint and the group that chains of similar fingerprints connect."""
     found = fingerprints.near_duplicates(Tables(spark, tables_dir)["documents"], size=4, distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return divergence.source_divergence(Tables(spark, tables_dir)["documents"], min_docs=10, top=10)
