@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from wardflow.llm import divergence
 from wardflow.llm.divergence import source_divergence
 
 DOCS = "doc_id bigint, text string, lang string, source string, item string"
@@ -60,6 +61,22 @@ def test_equals_a_plain_count(spark, min_docs, digest_bits):
     assert sorted(map(tuple, found.collect())) == plain(rows, min_docs, 4)
 
 
+def test_counts_passed_on_early_add_up(spark):
+    rows = [(i, text, "en", source or "", "x") for i, (text, _, source) in enumerate(made_up_rows())]
+    df = spark.createDataFrame(rows, DOCS).coalesce(2)
+    expected = Counter(), Counter()
+    for _, text, _, source, _ in rows:
+        terms = [(source, t) for t in TERM.findall((text or "").translate(LOWER))]
+        expected[0].update(terms)
+        expected[1].update(set(terms))
+    for held in (5, 40, 10**6):
+        found = Counter(), Counter()
+        for r in divergence.count_terms(df, ["source", "term"], held_rows=held).collect():
+            found[0][r.source, r.term] += r.n
+            found[1][r.source, r.term] += r.docs
+        assert found == expected
+
+
 def test_given_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [tuple(r) for r in docs.select("text", "lang", "source").collect()]

@@ -1,9 +1,9 @@
 """How far the sources of a language differ in the terms they use.
 
-Terms are counted, compared and ranked by fixed-width digests; their texts stay in
-the stored counts and are joined back only for rows that are returned.  The smallest
-and the largest text behind a digest show whether several terms share it.  If so,
-these are told apart by their texts from there on.
+Terms are counted, compared and ranked by fixed-width digests, and their texts are
+joined back only for rows that are returned.  The smallest and the largest text behind
+the digest of a frequent term show whether several terms share it.  If so, these are
+told apart by their texts from there on.
 
 All arithmetic is on whole numbers.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from wardflow.llm import words
 
 #: Terms hold ASCII letters and everything beyond ASCII.
 LETTERS = words.word_table(bytes(b for b in range(128) if not chr(b).isalpha()))
+#: Counts that a task adds up before it passes them on.
+HELD_ROWS = 2_000_000
 SCALE = 1_000_000_000
 
 
@@ -31,19 +34,18 @@ def _distinct(w: words.Words) -> tuple[pa.Array, np.ndarray]:
     return found.dictionary.cast(pa.string()), found.indices.to_numpy()
 
 
-def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Occurrences of terms and the documents that hold them, added up over runs of some documents.
+def count_terms(docs: DataFrame, keys: list[str], digest_bits: int = 64, held_rows: int = HELD_ROWS) -> DataFrame:
+    """Occurrences ``n`` of terms, and the ``docs`` that hold them, by some of ``lang``, ``source``, ``digest`` and ``term``.
 
-    Returns ``lang``, ``source``, ``digest``, ``term``, ``n`` and ``docs``; the same term
-    may come many times.
+    Counts are added up within tasks as far as memory allows, so the same keys come from several tasks.
     """
     keep = np.uint64((1 << digest_bits) - 1)
 
     def counted(batches):
+        held, rows = [], 0
         for batch in batches:
-            groups = pa.StructArray.from_arrays([batch["lang"], batch["source"]], ["lang", "source"])
-            pairs: dict[tuple[str, str], int] = {}
-            of = np.array([pairs.setdefault((g["lang"], g["source"]), len(pairs)) for g in groups.to_pylist()])
+            lang, source = (pc.dictionary_encode(batch[c]) for c in ("lang", "source"))
+            of = lang.indices.to_numpy() * np.int64(len(source.dictionary)) + source.indices.to_numpy()
             for w in words.read_words(batch["text"], LETTERS):
                 if not len(w.hashes):
                     continue
@@ -54,20 +56,33 @@ def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
                 key, doc = key[order], doc[order]
                 new = np.concatenate([[True], key[1:] != key[:-1]])
                 first = np.flatnonzero(new)
-                held = np.add.reduceat(new | np.concatenate([[True], doc[1:] != doc[:-1]]), first, dtype=np.int64)
-                group, term = pa.array(key[first] // len(spelled)), pa.array(key[first] % len(spelled))
-                lang, source = zip(*pairs, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(lang).take(group), pa.array(source).take(group),
-                        pa.array((w.hashes[order[first]] & keep).view(np.int64)), spelled.take(term),
-                        pa.array(np.diff(np.append(first, len(order)))), pa.array(held),
-                    ],
-                    ["lang", "source", "digest", "term", "n", "docs"],
-                )
-
-    kind = "lang string, source string, digest bigint, term string, n bigint, docs bigint"
-    return docs.select("lang", "source", "text").mapInArrow(counted, kind)
+                in_docs = np.add.reduceat(new | np.concatenate([[True], doc[1:] != doc[:-1]]), first, dtype=np.int64)
+                group, term = np.divmod(key[first], len(spelled))
+                columns = {
+                    "lang": lang.dictionary.take(pa.array(group // len(source.dictionary))),
+                    "source": source.dictionary.take(pa.array(group % len(source.dictionary))),
+                    "digest": pa.array((w.hashes[order[first]] & keep).view(np.int64)),
+                    "term": spelled.take(pa.array(term)),
+                    "n": pa.array(np.diff(np.append(first, len(order)))), "docs": pa.array(in_docs),
+                }
+                held.append(pa.table({c: columns[c] for c in [*keys, "n", "docs"]}))
+                rows += len(first)
+                if rows > held_rows:
+                    held = [_summed(held, keys)]
+                    rows = len(held[0])
+                    if rows > held_rows // 2:
+                        yield from held[0].to_batches()
+                        held, rows = [], 0
+        if held:
+            yield from _summed(held, keys).to_batches()
+
+    kinds = {"digest": "bigint"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in keys)
+    return docs.select("lang", "source", "text").mapInArrow(counted, f"{schema}, n bigint, docs bigint")
+
+
+def _summed(tables: list[pa.Table], keys: list[str]) -> pa.Table:
+    return pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum"), ("docs", "sum")]).rename_columns([*keys, "n", "docs"])
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -96,27 +111,25 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, digest
     the ``top`` terms that the source uses more than its language does.  Ties go to the
     smaller item.  Without documents there are no rows.
     """
-    spark = docs.sparkSession
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     docs = docs.select(text("lang"), text("source"), text("text"))
-    folder = runtime.run_folder(spark, "terms")
-    count_terms(docs, digest_bits).write.parquet(folder)
-    counted = spark.read.parquet(folder)
-
-    # digests alone decide which terms may be frequent enough
-    frequent = counted.groupBy("lang", "digest").agg(F.sum("docs").alias("held")).where(F.col("held") >= min_docs)
-    frequent = runtime.cut_lineage(frequent.select("lang", "digest"))
-    texts = counted.join(frequent.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(
-        F.min("term").alias("term"), F.max("term").alias("last")
-    )
-    texts = runtime.cut_lineage(texts)
-    shared = texts.where("term != last").select("digest", F.lit(True).alias("shared"))
-    key = ["lang", "digest", "split"]  # split: the term itself where its digest has several
-    terms = counted.join(frequent, ["lang", "digest"], "left_semi").join(shared, "digest", "left").select(
-        "lang", "source", "digest", F.when(F.col("shared"), F.col("term")).otherwise("").alias("split"), "n", "docs"
+
+    # digests alone decide which terms may be frequent enough; one shuffle serves both sums
+    added = count_terms(docs, ["lang", "source", "digest"], digest_bits).repartition("lang", "digest")
+    added = added.groupBy("lang", "digest", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    held = F.sum("docs").over(Window.partitionBy("lang", "digest"))
+    terms = added.withColumn("held", held).where(F.col("held") >= min_docs).select(
+        "lang", "digest", F.lit("").alias("split"), "source", "n", "docs"
     )
-    terms = terms.groupBy("source", *key).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = runtime.cut_lineage(terms)
+    texts = count_terms(docs, ["digest", "term"], digest_bits).join(terms.select("digest").distinct(), "digest", "left_semi")
+    texts = runtime.cut_lineage(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")))
+    shared = texts.where("term != last").select("digest")
+    if not shared.isEmpty():  # count their terms apart, by text
+        apart = count_terms(docs, ["lang", "source", "digest", "term"], digest_bits).join(shared, "digest", "left_semi")
+        apart = apart.groupBy("lang", "digest", F.col("term").alias("split"), "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        terms = runtime.cut_lineage(terms.join(shared, "digest", "left_anti").unionByName(apart))
+    key = ["lang", "digest", "split"]  # split: the term itself where its digest has several
     whole = terms.groupBy(*key).agg(F.sum("n").alias("all"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
     of_lang = whole.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all").alias("lang_total"))
     kept = runtime.cut_lineage(terms.drop("docs").join(whole, key))
