@@ -11,10 +11,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow import runtime, schemas
 from wardflow.functions import lookback_start
-from wardflow.functions.dates import DateLike
+from wardflow.functions.dates import DateLike, ts_literal
+from wardflow.plans import balances
 from wardflow.plans import receivables as plan
 from wardflow.sinks.tables import ParquetTable
 from wardflow.sources.tables import Tables
@@ -82,6 +84,55 @@ def ar_metric_window_reload(
     return table.read()
 
 
+def metric_months(spark: SparkSession, target: str, metric_id: int = plan.AR_METRIC_ID) -> DataFrame:
+    """Rows and balance of every month in the metric table; a load that was killed halfway is undone first."""
+    rows = metric_table(spark, target).read().where(F.col("metric_id") == metric_id)
+    return rows.groupBy("metric_date").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("metric_value").cast(plan.MONEY).alias("balance")
+    )
+
+
+def ar_metric_catch_up(
+    spark: SparkSession, tables_dir: str, target: str, delivered_before: dt.datetime | None = None,
+    run_ts: dt.datetime | None = None, shared_providers: Sequence[str] = plan.SHARED_PROVIDERS,
+) -> DataFrame:
+    """Brings the aging metric of all months up to date, rewriting only months whose snapshots changed.
+
+    Late, restated and repeated rows change a month; months without any keep their
+    rows as they are.  ``delivered_before`` leaves out rows loaded since.  The source rows
+    behind each month are noted in a table beside ``target``.  It is written last, so a
+    load that ends early is repeated by the next.  Changed departments, providers or
+    practices do not count as changes; reload months after those with
+    :func:`ar_aging_metrics`.
+
+    Returns one row per month with ``source_rows`` and the ``load_number`` that last wrote it.
+    """
+    ar, dep, prov, bridge, lookups = _inputs(spark, tables_dir)
+    if delivered_before is not None:
+        ar = ar.where(F.col("loaded_ts") < ts_literal(delivered_before))
+    noted = ParquetTable(spark, f"{target.rstrip('/')}_months", schemas.METRIC_MONTHS)
+    before = noted.read().select(*[F.col(c).alias(f"old_{c}") for c in noted.columns])
+    months = plan.month_fingerprints(ar).join(before, F.col("metric_date") == F.col("old_metric_date"), "full")
+    same = (F.col("source_rows") == F.col("old_source_rows")) & (F.col("fingerprint") == F.col("old_fingerprint"))
+    # one row per month
+    listed = months.select(
+        F.coalesce("metric_date", "old_metric_date").alias("metric_date"), F.coalesce("source_rows", F.lit(0)).alias("source_rows"),
+        F.coalesce("fingerprint", F.lit(0)).alias("fingerprint"), F.coalesce("old_load_number", F.lit(0)).alias("load_number"),
+        F.coalesce(same, F.lit(False)).alias("same"),
+    ).collect()
+    number = 1 + max((r["load_number"] for r in listed), default=0)
+    changed = {r["metric_date"] for r in listed if not r["same"]}
+    if changed:
+        owed = plan.of_months(ar, sorted(changed)).where("amount > 0")
+        rows = plan.balance_metrics(owed, dep, prov, bridge, lookups, runtime.run_timestamp(run_ts), shared_providers=shared_providers)
+        metric_table(spark, target).load(
+            rows, drop=lambda p: p["metric_id"] == plan.AR_METRIC_ID and p["metric_date"] in changed
+        )
+        now = [(*r[:3], r["load_number"] if r["same"] else number) for r in listed]
+        noted.full_refresh(spark.createDataFrame(now, noted.schema))
+    return noted.read().drop("fingerprint")
+
+
 def ar_practice_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     ar, dep, prov, bridge, lookups = _inputs(spark, tables_dir)
     return plan.ar_practice_attribution(ar, dep, prov, bridge, lookups)
@@ -139,3 +190,15 @@ def practice_scorecard_monthly(
     """Receivables, charges and denials of every practice, by month."""
     t = Tables(spark, tables_dir)
     return plan.practice_scorecard(*_inputs(spark, tables_dir), t["charge_lines"], t["denial_lines"], shared_providers)
+
+
+def ar_practice_balance_split(
+    spark: SparkSession, tables_dir: str, shared_providers: Sequence[str] = plan.SHARED_PROVIDERS
+) -> DataFrame:
+    """Open balances per snapshot and practice, shared to the cent where practices overlap."""
+    return balances.practice_balance_split(*_inputs(spark, tables_dir), shared_providers)
+
+
+def ar_collection_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely and how soon open balances of each aging bucket clear."""
+    return balances.collection_outlook(Tables(spark, tables_dir)["ar_snapshots"])

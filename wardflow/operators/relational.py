@@ -29,18 +29,29 @@ def lookup_where(df: DataFrame, dim: DataFrame, on: Column, condition: Column) -
 
 def join_effective(
     df: DataFrame, bridge: DataFrame, key: Column, at: Column, start: Column, end: Column,
-    residual: Column | None = None,
+    residual: Column | None = None, bin_days: int | None = None,
 ) -> DataFrame:
     """Left join on ``key`` and ``start <= at <= end`` (both inclusive).
 
     A NULL ``end`` never matches, and *every* matching bridge row is
     returned, so overlapping intervals repeat the left row.  ``residual``
     adds a further condition on the pair.
+
+    Without ``bin_days`` a row meets every interval of its key.  With it,
+    intervals are cut into calendar bins of that many days and rows meet only
+    those of their own bin: worth it where a key has thousands of intervals.
+    Intervals are cut only into bins that ``df`` has rows in, so open-ended
+    ones stay few rows.  The result is the same.
     """
     cond = key & (start <= at) & (at <= end)
     if residual is not None:
         cond = cond & residual
-    return df.join(bridge, cond, "left")
+    if bin_days is None:
+        return df.join(bridge, cond, "left")
+    bin_of = lambda day: F.floor(F.unix_date(day) / bin_days)
+    present = F.broadcast(df.select(bin_of(at).alias("_bin")).distinct())  # at most one row per stretch of the calendar
+    cut = bridge.join(present, F.col("_bin").between(bin_of(start), bin_of(end)))
+    return df.withColumn("_own_bin", bin_of(at)).join(cut, cond & (F.col("_own_bin") == F.col("_bin")), "left").drop("_own_bin", "_bin")
 
 
 def not_in(df: DataFrame, column: str, values: DataFrame, values_column: str) -> DataFrame:

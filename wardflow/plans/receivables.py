@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,9 +55,13 @@ def counting_bridge_rows(
     providers: DataFrame,
     bridge: DataFrame,
     shared_providers: Sequence[str] = SHARED_PROVIDERS,
+    bin_days: int | None = None,
 ) -> DataFrame:
     """AR rows left-joined to the bridge rows that count for them.
 
+    ``bin_days`` speeds up parents with thousands of assignments, see
+    :func:`~wardflow.operators.relational.join_effective`.
+
     Adds ``dept_practice_id``, ``parent_provider_id``, ``bridge_provider_id``
     and ``bridge_practice_id``; a row without a counting bridge row appears
     once with NULL bridge columns.
@@ -85,7 +90,7 @@ def counting_bridge_rows(
     )
     joined = join_effective(
         x, br, _c("_br_parent") == _c("parent_provider_id"), _c("post_date"), _c("_br_start"), _c("_br_end"),
-        residual=F.when(shared, shared_rule).otherwise(F.lit(True)),
+        residual=F.when(shared, shared_rule).otherwise(F.lit(True)), bin_days=bin_days,
     )
     return joined.drop("_br_parent", "_br_start", "_br_end")
 
@@ -97,6 +102,7 @@ def attribute_practice(
     bridge: DataFrame,
     lookups: DataFrame,
     shared_providers: Sequence[str] = SHARED_PROVIDERS,
+    bin_days: int | None = None,
 ) -> DataFrame:
     """AR rows with ``practice_id`` and ``bridge_provider_id`` (fan-out kept).
 
@@ -105,7 +111,7 @@ def attribute_practice(
     diagnostics.
     """
     practices = code_set(lookups, "practice").select(_c("code_id").alias("_practice_id"))
-    x = counting_bridge_rows(ar, departments, providers, bridge, shared_providers)
+    x = counting_bridge_rows(ar, departments, providers, bridge, shared_providers, bin_days)
     x = x.withColumn("candidate_practice_id", F.coalesce(_c("dept_practice_id"), _c("bridge_practice_id")))
     return x.join(practices, _c("candidate_practice_id") == _c("_practice_id"), "left").withColumnRenamed(
         "_practice_id", "practice_id"
@@ -120,6 +126,20 @@ def in_window(ar: DataFrame, as_of: DateLike, lookback_months: int = 1) -> DataF
     )
 
 
+def month_fingerprints(ar: DataFrame) -> DataFrame:
+    """Rows of every snapshot month and a sum over them that tells changed months, in whatever order rows come."""
+    rows = F.xxhash64(*ar.columns, F.array(*[_c(c).isNull() for c in ar.columns])).cast("decimal(20,0)")
+    return ar.groupBy(month_start("snapshot_date").alias("metric_date")).agg(
+        F.count(F.lit(1)).alias("source_rows"), F.sum(rows).cast("decimal(38,0)").alias("fingerprint")
+    )
+
+
+def of_months(ar: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Snapshots of some months, by plain date ranges that reach the scan."""
+    ranges = [_c("snapshot_date").between(F.lit(m), F.last_day(F.lit(m))) for m in months]
+    return ar.where(reduce(Column.__or__, ranges, F.lit(False)))
+
+
 def days_outstanding(ar: DataFrame, charges: DataFrame, departments: DataFrame, days: int = 90) -> DataFrame:
     """Month-end positive receivables per facility over its average daily charges of the ``days`` before."""
     sites = departments.select(F.col("department_id").alias("_dept"), "site_code").dropDuplicates(["_dept"])
@@ -179,7 +199,16 @@ def ar_aging_metrics(
     shared_providers: Sequence[str] = SHARED_PROVIDERS,
 ) -> DataFrame:
     """Metric rows of positive AR in the window, by month and eight dimensions."""
-    window = in_window(ar, as_of, lookback_months).select(
+    window = in_window(ar, as_of, lookback_months)
+    return balance_metrics(window, departments, providers, bridge, lookups, run_ts, metric_id, shared_providers)
+
+
+def balance_metrics(
+    ar: DataFrame, departments: DataFrame, providers: DataFrame, bridge: DataFrame, lookups: DataFrame,
+    run_ts: dt.datetime, metric_id: int = AR_METRIC_ID, shared_providers: Sequence[str] = SHARED_PROVIDERS,
+) -> DataFrame:
+    """Metric rows of the given balances."""
+    window = ar.select(
         "snapshot_date", "source_id", "location_id", "department_id", "provider_id", "payer_id",
         "post_date", "age_days", "amount",
     )
@@ -198,11 +227,11 @@ def ar_aging_metrics(
 
 def ar_practice_attribution(
     ar: DataFrame, departments: DataFrame, providers: DataFrame, bridge: DataFrame, lookups: DataFrame,
-    shared_providers: Sequence[str] = SHARED_PROVIDERS,
+    shared_providers: Sequence[str] = SHARED_PROVIDERS, bin_days: int | None = None,
 ) -> DataFrame:
     """Every AR row with its practice, one row per counting bridge row."""
     rows = ar.select("snapshot_date", "txn_id", "provider_id", "department_id", "post_date", "amount")
-    return attribute_practice(rows, departments, providers, bridge, lookups, shared_providers).select(
+    return attribute_practice(rows, departments, providers, bridge, lookups, shared_providers, bin_days).select(
         "snapshot_date", "txn_id", "provider_id", "department_id", "post_date", "amount",
         "practice_id", "bridge_provider_id",
     )
@@ -335,14 +364,23 @@ def top_payers_by_rows(ar: DataFrame, min_share: float = 0.02) -> DataFrame:
 
 
 def month_ends(ar: DataFrame) -> DataFrame:
-    """Last ``snapshot_date`` of every calendar month, with the one before and after it; one row per month."""
+    """Last ``snapshot_date`` of every calendar month, with the ones around it and how many come ``later``; one row per month."""
     ends = ar.groupBy(month_start("snapshot_date")).agg(F.max("snapshot_date").alias("d")).where("d is not null")
     listed = ends.agg(F.array_sort(F.collect_list("d")).alias("all"))
     return listed.select("all", F.posexplode("all").alias("i", "snapshot_date")).select(
-        "snapshot_date", F.when(_c("i") > 0, F.get("all", _c("i") - 1)).alias("prior_end"), F.get("all", _c("i") + 1).alias("next_end")
+        "snapshot_date", F.when(_c("i") > 0, F.get("all", _c("i") - 1)).alias("prior_end"), F.get("all", _c("i") + 1).alias("next_end"),
+        (F.size("all") - 1 - _c("i")).alias("later"),
     )
 
 
+def open_at(ar: DataFrame, ends: DataFrame) -> DataFrame:
+    """Open transactions at the ``snapshot_date`` of ``ends``, one row per month, by their latest row there."""
+    latest = ar.select("snapshot_date", "txn_id", "loaded_ts", "amount", "age_days").join(F.broadcast(ends), "snapshot_date")
+    return latest.groupBy(*ends.columns, "txn_id").agg(
+        F.max(F.struct("loaded_ts", "amount", "age_days")).alias("x")
+    ).where("x.amount > 0")
+
+
 def aging_rollforward(ar: DataFrame) -> DataFrame:
     """Balances that opened, cleared or moved between buckets from one month end to the next.
 
@@ -350,11 +388,7 @@ def aging_rollforward(ar: DataFrame) -> DataFrame:
     that month end and the opening side of the next, so both sides meet in one
     grouping instead of a self-join.
     """
-    ends = F.broadcast(month_ends(ar))  # one row per month
-    latest = ar.select("snapshot_date", "txn_id", "loaded_ts", "amount", "age_days").join(ends, "snapshot_date")
-    latest = latest.groupBy("snapshot_date", "prior_end", "next_end", "txn_id").agg(
-        F.max(F.struct("loaded_ts", "amount", "age_days")).alias("x")
-    ).where("x.amount > 0")
+    latest = open_at(ar, month_ends(ar))
     bucket, nothing = F.coalesce(aging_bucket(_c("x.age_days")), F.lit("unknown")), F.lit(0).cast(MONEY)
     side = lambda at, opening, closing: F.struct(
         at.alias("at"), F.when(F.lit(opening), bucket).alias("was"), F.when(F.lit(closing), bucket).alias("is"),

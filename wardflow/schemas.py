@@ -62,6 +62,9 @@ METRIC_VALUES = (
     f"numerator {MONEY}, denominator {MONEY}, metric_value {MONEY}, updated_ts timestamp_ntz"
 )
 
+#: Source rows behind each month of a metric and the load that last wrote it.
+METRIC_MONTHS = "metric_date date, source_rows bigint, fingerprint decimal(38,0), load_number int"
+
 DENIALS = (
     "denial_id bigint, transaction_id string, charge_id string, charge_post_date date, "
     "charge_service_date date, procedure_id string, patient_id string, location_id string, "
