@@ -3,11 +3,13 @@
 import pytest
 
 from tests.oracle import assert_same, duck
-from wardflow.jobs import census, encounters, labor, nightly, receivables
+from wardflow.jobs import census, encounters, labor, nightly, receivables, validation
+from wardflow.plans import activity as activity_plan
 from wardflow.plans import census as census_plan
 from wardflow.plans import encounters as encounters_plan
 from wardflow.plans import labor as labor_plan
 from wardflow.plans import receivables as receivables_plan
+from wardflow.plans import validation as validation_plan
 
 REPORTS = [
     (receivables.ar_aging_rollforward, receivables_plan.AR_AGING_ROLLFORWARD_SQL),
@@ -17,6 +19,9 @@ REPORTS = [
     (census.census_length_of_stay_by_unit, census_plan.CENSUS_LENGTH_OF_STAY_BY_UNIT_SQL),
     (census.census_adt_reconciliation, census_plan.CENSUS_ADT_RECONCILIATION_SQL),
     (encounters.department_peak_load, encounters_plan.DEPARTMENT_PEAK_LOAD_SQL),
+    (encounters.visit_history, activity_plan.VISIT_HISTORY_SQL),
+    (encounters.department_activity_by_grain, activity_plan.DEPARTMENT_ACTIVITY_BY_GRAIN_SQL),
+    (validation.feed_delivery_lag, validation_plan.FEED_DELIVERY_LAG_SQL),
     (nightly.warehouse_nightly_load, nightly.WAREHOUSE_NIGHTLY_LOAD_SQL),
 ]
 

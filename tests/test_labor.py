@@ -16,6 +16,7 @@ CASES = [
     (jobs.labor_ct_units, plan.LABOR_CT_UNITS_SQL),
     (jobs.labor_mri_units, plan.LABOR_MRI_UNITS_SQL),
     (jobs.labor_ultrasound_units, plan.LABOR_ULTRASOUND_UNITS_SQL),
+    (jobs.labor_unlabelled_activity, plan.LABOR_UNLABELLED_ACTIVITY_SQL),
     (jobs.labor_allocation, plan.LABOR_ALLOCATION_SQL),
     (jobs.labor_hours_by_pay_period, plan.LABOR_HOURS_BY_PAY_PERIOD_SQL),
     (jobs.labor_hours_period_change, plan.LABOR_HOURS_PERIOD_CHANGE_SQL),
@@ -60,3 +61,25 @@ def test_arrivals_at_any_hour_when_matched_by_day(spark):
         every = plan.movement_drivers(events, accounts, departments, day_match=day_match).where("location_name is not null")
         assert {(r.pay_date, r.target_events) for r in one.collect()} == rows
         assert {(r.pay_date, r.target_events) for r in every.collect()} == rows
+
+
+def test_labels_and_facilities_are_run_parameters(spark, sf001):
+    """A driver alone and the allocation agree on other labels and facilities than the usual ones."""
+    labels = plan.Labels(
+        surgery_pain={"NRH OR": "A"}, med_surg={"SRH ICU": "B"}, emergency={"ERH EMERGENCY": "C"}, gastro={"SRH ENDOSCOPY": "D"},
+        imaging={"is_ct": {"SRH CT": "E"}}, pacu=(("SRH", "F"),), sterile=(("ERH", "G"),),
+    )
+    one = {"facilities": (7100002, 7100003)}
+    alone = [
+        jobs.labor_surgery_pain_cases(spark, sf001, labels=labels.surgery_pain),
+        jobs.labor_med_surg_transfers(spark, sf001, labels=labels.med_surg, **one),
+        jobs.labor_emergency_arrivals(spark, sf001, labels=labels.emergency, **one),
+        jobs.labor_gastro_arrivals(spark, sf001, labels=labels.gastro, **one),
+        jobs.labor_ct_units(spark, sf001, labels=labels.imaging["is_ct"]),
+        jobs.labor_pacu_cases(spark, sf001, labels=labels.pacu),
+        jobs.labor_sterile_processing_cases(spark, sf001, labels=labels.sterile),
+    ]
+    listed = lambda df: df.where("location_name is not null and pay_date is not null").select("pay_date", "location_name", "target_events").collect()
+    every = sorted(map(tuple, listed(jobs.labor_allocation(spark, sf001, labels=labels, **one))))
+    assert every == sorted(tuple(r) for df in alone for r in listed(df))
+    assert {label for _, label, _ in every} == set("ABCDEFG")

@@ -57,3 +57,9 @@ def adt_event_validation(spark: SparkSession, tables_dir: str, out_dir: str | No
 def bed_census_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return plan.bed_census_validation(t["bed_census"], t["rooms"], t["accounts"])
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each feed delivers, and how far back a trailing-window load must reach."""
+    t = Tables(spark, tables_dir)
+    return plan.delivery_lag({feed: t[feed] for feed in plan.FEED_TIMES})

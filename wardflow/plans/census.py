@@ -557,7 +557,7 @@ CENSUS_BACKFILL_RESTART_SQL = " UNION ALL ".join(
     )
 )
 
-_OCCUPANCY_CTES = """
+OCCUPANCY_CTES = """
 r AS (SELECT * FROM rooms WHERE source_id = 3),
 days AS (SELECT DISTINCT CAST(census_ts AS DATE) AS d FROM bed_census),
 occ AS (SELECT DISTINCT CAST(b.census_ts AS DATE) AS d, r.room_id, r.location_id, r.is_licensed, b.visit_id
@@ -565,7 +565,7 @@ occ AS (SELECT DISTINCT CAST(b.census_ts AS DATE) AS d, r.room_id, r.location_id
         WHERE b.visit_id IS NOT NULL)"""
 
 UNIT_OCCUPANCY_DAILY_SQL = f"""
-WITH {_OCCUPANCY_CTES},
+WITH {OCCUPANCY_CTES},
 beds AS (SELECT location_id, count(*) AS beds FROM r GROUP BY 1),
 o AS (SELECT d, location_id, count(DISTINCT room_id) AS occ, count(DISTINCT visit_id) AS pat FROM occ GROUP BY 1, 2)
 SELECT days.d AS census_date, beds.location_id, beds.beds, coalesce(o.occ, 0) AS occupied_beds,
@@ -574,7 +574,7 @@ FROM days CROSS JOIN beds LEFT JOIN o ON o.d = days.d AND o.location_id = beds.l
 """
 
 OCCUPANCY_RATE_LICENSED_SQL = f"""
-WITH {_OCCUPANCY_CTES},
+WITH {OCCUPANCY_CTES},
 beds AS (SELECT location_id, count(*) AS licensed_beds FROM r WHERE is_licensed = 1 GROUP BY 1),
 o AS (SELECT d, location_id, count(DISTINCT room_id) AS occ FROM occ WHERE is_licensed = 1 GROUP BY 1, 2)
 SELECT days.d AS census_date, beds.location_id, beds.licensed_beds, coalesce(o.occ, 0) AS occupied_licensed_beds,
@@ -583,7 +583,7 @@ FROM days CROSS JOIN beds LEFT JOIN o ON o.d = days.d AND o.location_id = beds.l
 """
 
 CENSUS_BY_SERVICE_LINE_SQL = f"""
-WITH {_OCCUPANCY_CTES}
+WITH {OCCUPANCY_CTES}
 SELECT o.d AS census_date, rt.name AS service_line, count(DISTINCT o.visit_id) AS patients
 FROM (SELECT DISTINCT d, visit_id FROM occ) o
 LEFT JOIN accounts a ON a.visit_id = o.visit_id
@@ -593,7 +593,7 @@ GROUP BY 1, 2
 """
 
 BED_TURNOVER_DAILY_SQL = f"""
-WITH {_OCCUPANCY_CTES},
+WITH {OCCUPANCY_CTES},
 v AS (SELECT DISTINCT d, room_id, visit_id FROM occ),
 t AS (SELECT room_id, d, count(*) AS n FROM v GROUP BY 1, 2),
 c AS (SELECT a.room_id, a.d, count(*) AS n FROM v a JOIN v b
@@ -611,7 +611,7 @@ FROM s GROUP BY 1, 2
 """
 
 CENSUS_LENGTH_OF_STAY_BY_UNIT_SQL = f"""
-WITH {_OCCUPANCY_CTES},
+WITH {OCCUPANCY_CTES},
 v AS (SELECT DISTINCT location_id, visit_id, d FROM occ),
 g AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY location_id, visit_id ORDER BY d) AS INTEGER) AS run FROM v),
 s AS (SELECT location_id, count(*) AS days, min(d) = (SELECT min(d) FROM days) OR max(d) = (SELECT max(d) FROM days) AS cut
@@ -622,7 +622,7 @@ FROM s GROUP BY 1
 """
 
 CENSUS_ADT_RECONCILIATION_SQL = f"""
-WITH {_OCCUPANCY_CTES},
+WITH {OCCUPANCY_CTES},
 stays AS (
   SELECT s.* FROM ({DEPARTMENT_STAYS_SQL}) s
   WHERE start_event_id IN (SELECT event_id FROM adt_events WHERE source_id = 3)),

@@ -27,7 +27,8 @@ so a hot department such as a central lab never lands on one task.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,27 @@ QUALIFYING_FACILITIES = (7100001, 7100002, 7100003)
 CHARGES_SINCE = dt.date(2023, 1, 1)
 
 
+@dataclass(frozen=True)
+class Labels:
+    """Which departments feed which staffing labels: by full name, or by a part of the name for site-level units."""
+
+    surgery_pain: Mapping[str, str] = field(default_factory=lambda: SURGERY_PAIN_LABELS)
+    med_surg: Mapping[str, str] = field(default_factory=lambda: MED_SURG_LABELS)
+    emergency: Mapping[str, str] = field(default_factory=lambda: EMERGENCY_LABELS)
+    gastro: Mapping[str, str] = field(default_factory=lambda: GASTRO_LABELS)
+    imaging: Mapping[str, Mapping[str, str]] = field(default_factory=lambda: IMAGING_LABELS)
+    pacu: tuple[tuple[str, str], ...] = PACU_RULES
+    sterile: tuple[tuple[str, str], ...] = STERILE_RULES
+
+    def department_names(self) -> list[str]:
+        """Every department that is listed by its full name."""
+        listed = (self.surgery_pain, self.med_surg, self.emergency, self.gastro, *self.imaging.values())
+        return sorted({name for names in listed for name in names})
+
+
+LABELS = Labels()
+
+
 @dataclass(frozen=True)
 class PayCalendar:
     """Pay periods of ``period_days`` days from ``first_day`` through ``last_day``."""
@@ -141,11 +163,13 @@ def _posted_cases(cases: DataFrame, departments: DataFrame) -> DataFrame:
     return posted.join(d, posted["location_id"] == d["_dept_id"], "left")
 
 
-def surgery_pain_cases(cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR) -> DataFrame:
+def surgery_pain_cases(
+    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, labels: Mapping[str, str] = SURGERY_PAIN_LABELS
+) -> DataFrame:
     x = _posted_cases(cases, departments).select(
         "location_id", "case_id",
         calendar.pay_date("service_ts").alias("pay_date"),
-        label_exact("_dept_name", SURGERY_PAIN_LABELS).alias("location_name"),
+        label_exact("_dept_name", labels).alias("location_name"),
     )
     return _driver(x, F.count_distinct("case_id"))
 
@@ -164,14 +188,15 @@ def pacu_cases(
 
 
 def sterile_processing_cases(
-    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR
+    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
+    labels: tuple[tuple[str, str], ...] = STERILE_RULES,
 ) -> DataFrame:
-    """Posted cases at the three sites only."""
-    site = reduce(lambda a, b: a | b, [contains("_dept_name", s) for s, _ in STERILE_RULES])
+    """Posted cases at the listed sites only."""
+    site = reduce(lambda a, b: a | b, [contains("_dept_name", s) for s, _ in labels])
     x = _posted_cases(cases, departments).where(site).select(
         "location_id", "case_id",
         calendar.pay_date("service_ts").alias("pay_date"),
-        label_like("_dept_name", STERILE_RULES).alias("location_name"),
+        label_like("_dept_name", labels).alias("location_name"),
     )
     return _driver(x, F.count_distinct("case_id"))
 
@@ -196,16 +221,16 @@ def qualifying_events(
 
 def med_surg_transfers(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
-    count: str = "exact",
+    count: str = "exact", labels: Mapping[str, str] = MED_SURG_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
     """Transfers in; emergency departments pool under a NULL location, not removed."""
     d = _dept(departments).where(_c("_dept_name").isNotNull() & ~contains("_dept_name", "emergency"))
-    ev = qualifying_events(events, accounts, (3,))
+    ev = qualifying_events(events, accounts, (3,), facilities)
     x = ev.join(d, ev["department_id"] == d["_dept_id"], "left").select(
         _c("_dept_id").alias("location_id"),
         "event_id",
         calendar.pay_date("event_ts").alias("pay_date"),
-        label_exact("_dept_name", MED_SURG_LABELS).alias("location_name"),
+        label_exact("_dept_name", labels).alias("location_name"),
     )
     target = (
         F.count_distinct("event_id") if count == "exact" else F.hll_sketch_estimate(F.hll_sketch_agg("event_id", 14))
@@ -214,7 +239,7 @@ def med_surg_transfers(
 
 
 def _arrivals(
-    events: DataFrame, accounts: DataFrame, departments: DataFrame, name_test: Column, labels: dict[str, str],
+    events: DataFrame, accounts: DataFrame, departments: DataFrame, name_test: Column, labels: Mapping[str, str],
     calendar: PayCalendar, day_match: str, facilities: tuple[int, ...],
 ) -> DataFrame:
     d = _dept(departments).where(name_test)
@@ -230,14 +255,14 @@ def _arrivals(
 
 def emergency_arrivals(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
-    day_match: str = "exact", labels: dict[str, str] = EMERGENCY_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
+    day_match: str = "exact", labels: Mapping[str, str] = EMERGENCY_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
     return _arrivals(events, accounts, departments, ends_with("_dept_name", "emergency"), labels, calendar, day_match, facilities)
 
 
 def gastro_arrivals(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
-    day_match: str = "exact", labels: dict[str, str] = GASTRO_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
+    day_match: str = "exact", labels: Mapping[str, str] = GASTRO_LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
     test = matches("_dept_name", include=("end",), exclude=("NRH",))
     return _arrivals(events, accounts, departments, test, labels, calendar, day_match, facilities)
@@ -256,7 +281,7 @@ def billable_charges(charges: DataFrame, since: dt.date = CHARGES_SINCE) -> Data
 
 def imaging_units(
     charges: DataFrame, departments: DataFrame, flag: str, calendar: PayCalendar = PAY_CALENDAR,
-    since: dt.date = CHARGES_SINCE,
+    since: dt.date = CHARGES_SINCE, labels: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Units of billable charges whose ``flag`` is 'Yes' ('Y' does not count)."""
     d = _dept(departments)
@@ -265,7 +290,7 @@ def imaging_units(
         _c("department_id").alias("location_id"),
         "units",
         calendar.pay_date("service_ts").alias("pay_date"),
-        label_exact("_dept_name", IMAGING_LABELS[flag]).alias("location_name"),
+        label_exact("_dept_name", IMAGING_LABELS[flag] if labels is None else labels).alias("location_name"),
     )
     return _driver(x, F.sum("units"))
 
@@ -298,28 +323,29 @@ def _fused(df: DataFrame, target: Column) -> DataFrame:
 
 
 def case_drivers(
-    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact"
+    cases: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact",
+    labels: Labels = LABELS,
 ) -> DataFrame:
     """The surgery/pain, PACU and sterile processing drivers from one scan of cases."""
     x = _posted_cases(cases, departments)
     day_pay = calendar.pay_date("service_ts")
     matched_pay = calendar.pay_date("service_ts", day_match)
-    site = reduce(lambda a, b: a | b, [contains("_dept_name", s) for s, _ in STERILE_RULES])
+    site = reduce(lambda a, b: a | b, [contains("_dept_name", s) for s, _ in labels.sterile])
     rows = _branches(x.withColumnRenamed("location_id", "_loc"), ["case_id"], [
-        ("surgery_pain", F.lit(True), _c("_loc"), day_pay, label_exact("_dept_name", SURGERY_PAIN_LABELS)),
-        ("pacu", matched_pay.isNotNull(), _c("_loc"), matched_pay, label_like("_dept_name", PACU_RULES)),
-        ("sterile", site, _c("_loc"), day_pay, label_like("_dept_name", STERILE_RULES)),
+        ("surgery_pain", F.lit(True), _c("_loc"), day_pay, label_exact("_dept_name", labels.surgery_pain)),
+        ("pacu", matched_pay.isNotNull(), _c("_loc"), matched_pay, label_like("_dept_name", labels.pacu)),
+        ("sterile", site, _c("_loc"), day_pay, label_like("_dept_name", labels.sterile)),
     ])
     return _fused(rows, F.count_distinct("case_id"))
 
 
 def movement_drivers(
     events: DataFrame, accounts: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR,
-    day_match: str = "exact",
+    day_match: str = "exact", labels: Labels = LABELS, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
     """The med-surg, emergency and gastro drivers from one scan of qualifying events."""
     d = _dept(departments)
-    ev = qualifying_events(events, accounts, (1, 3))
+    ev = qualifying_events(events, accounts, (1, 3), facilities)
     x = ev.join(d, ev["department_id"] == d["_dept_id"], "left")
     name = _c("_dept_name")
     non_emergency = name.isNotNull() & ~contains(name, "emergency")
@@ -328,40 +354,42 @@ def movement_drivers(
     matched_pay = calendar.pay_date("event_ts", day_match)
     rows = _branches(x, ["event_id"], [
         ("med_surg", _c("event_type") == 3, med_surg_loc, day_pay,
-         label_exact(F.when(non_emergency, name), MED_SURG_LABELS)),
+         label_exact(F.when(non_emergency, name), labels.med_surg)),
         ("emergency", ends_with(name, "emergency"), _c("department_id"), matched_pay,
-         label_exact(name, EMERGENCY_LABELS)),
+         label_exact(name, labels.emergency)),
         ("gastro", matches(name, include=("end",), exclude=("NRH",)), _c("department_id"), matched_pay,
-         label_exact(name, GASTRO_LABELS)),
+         label_exact(name, labels.gastro)),
     ])
     return _fused(rows, F.count_distinct("event_id"))
 
 
 def charge_drivers(
-    charges: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, since: dt.date = CHARGES_SINCE
+    charges: DataFrame, departments: DataFrame, calendar: PayCalendar = PAY_CALENDAR, since: dt.date = CHARGES_SINCE,
+    labels: Labels = LABELS,
 ) -> DataFrame:
     """The three imaging drivers from one scan of charges (two flags count twice)."""
     d = _dept(departments)
-    flagged = reduce(lambda a, b: a | b, [norm_eq(flag, "Yes") for flag in IMAGING_LABELS])
-    ch = billable_charges(charges, since).where(flagged).select("department_id", "service_ts", "units", *IMAGING_LABELS)
+    flagged = reduce(lambda a, b: a | b, [norm_eq(flag, "Yes") for flag in labels.imaging])
+    ch = billable_charges(charges, since).where(flagged).select("department_id", "service_ts", "units", *labels.imaging)
     x = ch.join(d, ch["department_id"] == d["_dept_id"], "left")
     day_pay = calendar.pay_date("service_ts")
     rows = _branches(x, ["units"], [
-        (flag, norm_eq(flag, "Yes"), _c("department_id"), day_pay, label_exact("_dept_name", labels))
-        for flag, labels in IMAGING_LABELS.items()
+        (flag, norm_eq(flag, "Yes"), _c("department_id"), day_pay, label_exact("_dept_name", names))
+        for flag, names in labels.imaging.items()
     ])
     return _fused(rows, F.sum("units"))
 
 
 def drivers(
     cases: DataFrame, events: DataFrame, accounts: DataFrame, charges: DataFrame, departments: DataFrame,
-    calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact",
+    calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact", labels: Labels = LABELS,
+    facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> list[DataFrame]:
     """All nine drivers: one scan and one grouped count of each activity fact."""
     return [
-        case_drivers(cases, departments, calendar, day_match),
-        movement_drivers(events, accounts, departments, calendar, day_match),
-        charge_drivers(charges, departments, calendar),
+        case_drivers(cases, departments, calendar, day_match, labels),
+        movement_drivers(events, accounts, departments, calendar, day_match, labels, facilities),
+        charge_drivers(charges, departments, calendar, labels=labels),
     ]
 
 
@@ -390,10 +418,29 @@ def apply_labor_rates(activity: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def labor_allocation(
     cases: DataFrame, events: DataFrame, accounts: DataFrame, charges: DataFrame, departments: DataFrame,
-    lookups: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact",
+    lookups: DataFrame, calendar: PayCalendar = PAY_CALENDAR, day_match: str = "exact", labels: Labels = LABELS,
+    facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
 ) -> DataFrame:
     """All drivers with their hours; ``day_match`` is for arrivals and post-anaesthesia cases."""
-    return apply_labor_rates(stack(*drivers(cases, events, accounts, charges, departments, calendar, day_match)), lookups)
+    counted = drivers(cases, events, accounts, charges, departments, calendar, day_match, labels, facilities)
+    return apply_labor_rates(stack(*counted), lookups)
+
+
+def unlabelled_activity(activity: DataFrame, departments: DataFrame, labels: Labels = LABELS) -> DataFrame:
+    """Counted activity of locations without a label, each with the listed department that is spelt most alike.
+
+    Only listed names of the same site are compared: those that start with the
+    department's site code.
+    """
+    lost = activity.where("pay_date is not null and location_id is not null and location_name is null")
+    lost = lost.groupBy("location_id").agg(F.coalesce(F.sum("target_events"), F.lit(0)).cast("bigint").alias("target_events"))
+    named = lost.join(departments.select("department_id", "department_name", "site_code"), _c("location_id") == _c("department_id"), "left")
+    listed = F.filter(F.lit(labels.department_names()), lambda n: norm(n).startswith(norm("site_code")))
+    alike = F.transform(listed, lambda n: F.struct(F.levenshtein(norm(n), norm("department_name")).alias("distance"), n.alias("name")))
+    best = F.when(_c("department_name").isNotNull(), F.array_min(alike))
+    return named.withColumn("best", best).select(
+        "location_id", "department_name", "target_events", _c("best.name").alias("suggested_name"), "best.distance"
+    )
 
 
 def hours_by_pay_period(allocation: DataFrame) -> DataFrame:
@@ -426,15 +473,15 @@ def hours_period_change(by_period: DataFrame, period_days: int = 14) -> DataFram
 
 def midnight_undercount(
     cases: DataFrame, events: DataFrame, accounts: DataFrame, departments: DataFrame, lookups: DataFrame,
-    calendar: PayCalendar = PAY_CALENDAR, facilities: tuple[int, ...] = QUALIFYING_FACILITIES,
+    calendar: PayCalendar = PAY_CALENDAR, facilities: tuple[int, ...] = QUALIFYING_FACILITIES, labels: Labels = LABELS,
 ) -> DataFrame:
     """Arrivals and post-anaesthesia cases at any hour against those at midnight, with the hours that differ."""
 
     def counted(day_match: str, column: str) -> DataFrame:
         rows = stack(
-            emergency_arrivals(events, accounts, departments, calendar, day_match, facilities=facilities),
-            gastro_arrivals(events, accounts, departments, calendar, day_match, facilities=facilities),
-            pacu_cases(cases, departments, calendar, day_match),
+            emergency_arrivals(events, accounts, departments, calendar, day_match, labels.emergency, facilities),
+            gastro_arrivals(events, accounts, departments, calendar, day_match, labels.gastro, facilities),
+            pacu_cases(cases, departments, calendar, day_match, labels.pacu),
         )
         return rows.where("pay_date is not null and location_name is not null").select(
             "pay_date", "location_name", _c("target_events").alias(column)
@@ -749,3 +796,23 @@ SELECT pay_date, location_name, CAST(due.hours AS DECIMAL(18,2)) AS expected_hou
        CASE WHEN due.hours <> 0 THEN CAST(done.hours AS DOUBLE) / CAST(due.hours AS DOUBLE) END AS worked_ratio
 FROM due FULL JOIN done USING (pay_date, location_name)
 """
+
+_LISTED_SQL = ", ".join(f"('{name}')" for name in LABELS.department_names())
+
+LABOR_UNLABELLED_ACTIVITY_SQL = f"""
+WITH lost AS (
+  SELECT location_id, coalesce(sum(target_events), 0) AS target_events FROM (
+    {" UNION ALL ".join(f"SELECT location_id, pay_date, location_name, target_events FROM ({sql})" for sql in (
+        LABOR_SURGERY_PAIN_CASES_SQL, LABOR_PACU_CASES_SQL, LABOR_STERILE_PROCESSING_CASES_SQL, LABOR_MED_SURG_TRANSFERS_SQL,
+        LABOR_EMERGENCY_ARRIVALS_SQL, LABOR_GASTRO_ARRIVALS_SQL, LABOR_CT_UNITS_SQL, LABOR_MRI_UNITS_SQL, LABOR_ULTRASOUND_UNITS_SQL,
+    ))})
+  WHERE pay_date IS NOT NULL AND location_id IS NOT NULL AND location_name IS NULL GROUP BY 1),
+pairs AS (
+  SELECT department_id, name, levenshtein(lower(rtrim(name)), lower(rtrim(department_name))) AS distance
+  FROM departments, (VALUES {_LISTED_SQL}) listed(name)
+  WHERE starts_with(lower(rtrim(name)), lower(rtrim(site_code)))
+  QUALIFY row_number() OVER (PARTITION BY department_id ORDER BY distance, name) = 1)
+SELECT location_id, department_name, CAST(target_events AS BIGINT) AS target_events,
+       CASE WHEN department_name IS NOT NULL THEN name END AS suggested_name, CAST(distance AS INTEGER) AS distance
+FROM lost LEFT JOIN departments d ON location_id = d.department_id LEFT JOIN pairs p ON location_id = p.department_id
+"""

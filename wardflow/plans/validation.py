@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import bed_key, month_start, norm, to_day
+from wardflow.operators.relational import stack
 from wardflow.sources.tables import code_set
 
 #: Expected ADT subtype per event type.
@@ -58,6 +59,36 @@ def count_reasons(flagged: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return flagged.groupBy(*by, "reason").agg(F.sum("rows").cast("bigint").alias("row_count"))
 
 
+#: Feeds with the time a row is about and the time it was delivered.
+FEED_TIMES = {
+    "ar_snapshots": ("snapshot_date", "loaded_ts"), "charge_lines": ("service_ts", "posted_ts"),
+    "surgical_cases": ("service_ts", "updated_ts"), "adt_events": ("event_ts", "recorded_ts"),
+}
+
+
+def delivery_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Days from fact to delivery per feed and month of the fact, and the lookback that misses no row.
+
+    Rows are first counted per month, delivery month and lag, so percentiles are exact
+    and need only these counts.  A trailing load with ``lookback_months`` starts on the
+    first of the month that many months and one before its own.
+    """
+    counted = []
+    for feed, rows in feeds.items():
+        fact, delivered = (_c(c).cast("date") for c in FEED_TIMES[feed])
+        counted.append(rows.groupBy(
+            F.lit(feed).alias("feed"), month_start(fact).alias("month"), F.datediff(delivered, fact).alias("lag"),
+            F.months_between(month_start(delivered), month_start(fact)).cast("int").alias("months"),
+        ).agg(F.count(F.lit(1)).alias("n")))
+    place = Window.partitionBy("feed", "month")
+    ranked = stack(*counted).withColumn("upto", F.sum("n").over(place.orderBy("lag"))).withColumn("all", F.sum("n").over(place))
+    smallest = lambda percent: F.min(F.when(100 * _c("upto") >= percent * _c("all"), _c("lag")))
+    return ranked.groupBy("feed", "month").agg(
+        F.sum("n").alias("row_count"), smallest(50).alias("median_days"), smallest(99).alias("p99_days"), F.max("lag").alias("max_days"),
+        F.greatest(F.max("months") - 1, F.lit(0)).alias("lookback_months"),
+    )
+
+
 # ------------------------------------------------------------------ AR snapshots
 def ar_snapshot_checks(ar: DataFrame, providers: DataFrame, departments: DataFrame):
     """Distinct AR rows with their reasons: returns (rows, columns, reasons)."""
@@ -244,3 +275,13 @@ SELECT CAST(census_ts AS DATE) AS census_date, CAST(sum(copies) AS BIGINT) AS ro
 FROM x LEFT JOIN m ON m.d = CAST(x.census_ts AS DATE)
 GROUP BY 1
 """
+
+FEED_DELIVERY_LAG_SQL = f"""
+WITH r AS ({" UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, CAST({fact} AS DATE) AS f, CAST({delivered} AS DATE) AS d FROM {feed}"
+    for feed, (fact, delivered) in FEED_TIMES.items())})
+SELECT feed, CAST(date_trunc('month', f) AS DATE) AS month, count(*) AS row_count,
+       CAST(quantile_disc(d - f, 0.5) AS INTEGER) AS median_days, CAST(quantile_disc(d - f, 0.99) AS INTEGER) AS p99_days,
+       CAST(max(d - f) AS INTEGER) AS max_days, CAST(greatest(max(datediff('month', f, d)) - 1, 0) AS INTEGER) AS lookback_months
+FROM r GROUP BY 1, 2
+"""
