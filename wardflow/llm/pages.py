@@ -29,7 +29,7 @@ STOP_WORDS = frozenset(
 LATIN = "\u024f"
 DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Elements whose text is never shown or never prose.
-SILENT = frozenset("script style noscript template textarea select option button iframe object svg title".split())
+SILENT = frozenset("script style noscript template textarea select datalist option button iframe object svg title".split())
 #: Elements that hold no article text, and words in ``class``, ``id`` or ``role`` that say the same.
 ASIDE = frozenset("nav footer aside menu dialog".split())
 ASIDE_NAMES = re.compile(
@@ -44,6 +44,8 @@ NEVER_ARTICLE = re.compile(
     r"(?:[_-](?:area|list|section|thread|banner|notice|bar|box))*(?=\s|$)",
     re.IGNORECASE,
 )
+#: Where a new word begins in names like ``siteFooter``.
+CAPITAL = re.compile("(?<=[a-z0-9])(?=[A-Z])")
 SECTIONS = frozenset("article main section div nav footer aside header form ul ol dl table menu dialog".split())
 BLOCKS = SECTIONS | frozenset(
     "html head body p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figure figcaption fieldset legend summary details".split()
@@ -81,28 +83,39 @@ class Blocks(HTMLParser):
         self.link = False
         self.parts: list[str] = []
         self.links = 0
+        # a link that went past a block tag counts there only once its end tag comes
+        self.past = False
+        self.pending = 0
+        self.linked: list[tuple[Block, int]] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.found.append(Block(text, self.links, self.open[-1][1]))
-        self.parts, self.links = [], 0
+            if self.pending:
+                self.linked.append((self.found[-1], self.pending))
+        self.parts, self.links, self.pending = [], 0, 0
+
+    def set_link(self, open_: bool) -> None:
+        self.link, self.past, self.pending, self.linked = open_, False, 0, []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
+            if tag == "option":
+                self.end_option()
             self.silent.append(tag)
         elif tag == "a":
-            self.link = True
+            self.set_link(True)
         elif tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.flush()
-            self.link = False
+            self.past = self.link
         if tag in SECTIONS:
             section = self.open[-1][1]
             article = tag in ("article", "main")
             aside = tag in ASIDE or (tag == "header" and not any(t in ("article", "main") for t, _ in self.open))
-            names = [v for k, v in attrs if k in ("class", "id", "role") and v]
+            names = [CAPITAL.sub("-", v) for k, v in attrs if k in ("class", "id", "role") and v]
             never = tag != "main" and any(NEVER_ARTICLE.search(v) for v in names)
             maybe = tag == "form" or (not article and any(ASIDE_NAMES.search(v) for v in names))
             if article or aside or never or maybe:
@@ -120,18 +133,30 @@ class Blocks(HTMLParser):
             if tag in self.silent:
                 del self.silent[self.silent.index(tag) :]
         elif tag == "a":
-            self.link = False
+            for block, characters in self.linked:
+                block.links += characters
+            self.links += self.pending
+            self.set_link(False)
         if tag in BLOCKS:
+            self.end_option()
             self.flush()
         if tag in SECTIONS:
             at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
             if at:
                 del self.open[at:]
 
+    def end_option(self) -> None:
+        """Options need no end tag: the next one ends them, and so does the end of what they stand in."""
+        if self.silent and self.silent[-1] == "option":
+            self.silent.pop()
+
     def handle_data(self, data: str) -> None:
         if not self.silent:
             self.parts.append(data)
-            self.links += len(data.strip()) * self.link
+            if self.past:
+                self.pending += len(data.strip())
+            elif self.link:
+                self.links += len(data.strip())
 
 
 def extent(text: str) -> int:
