@@ -27,9 +27,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Near copies share at least 80% of their runs of five words.
     """
     found = similar.similar_documents(docs, size=5, percent=80)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    first = runtime.cut_lineage(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    # one shuffle by id serves the join and the search for equal rows
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    if first.where("doc_id is null").isEmpty():
+        return kept
+    return kept.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
