@@ -137,27 +137,27 @@ class Overlap:
 
 
 def document_sets(docs: DataFrame, size: int, overlap: Overlap, levels) -> DataFrame:
-    """Per document: ``doc_id``, set size ``n``, ``node`` (a digest of the set), its prefix and bitmap."""
+    """Per document: ``doc_id``, set size ``n``, ``digest`` of the set, its prefix and bitmap."""
 
     def describe(batches):
         level = levels.value
         for batch in batches:
-            n, node, prefix, bitmap, fold = [], [], [], [], []
+            n, digest, prefix, bitmap, fold = [], [], [], [], []
             for _, found in _text_sets(batch, size):
                 n.append(len(found))
-                node.append(hashlib.md5(found.tobytes()).digest() if len(found) else None)
+                digest.append(hashlib.md5(found.tobytes()).digest() if len(found) else None)
                 by_level = np.argsort(level[(found & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")
                 prefix.append(found[by_level[: overlap.prefix(len(found))]].view(np.int64) if len(found) else [])
                 bitmap.append(_bitmap(found))
                 fold.append(_fold(bitmap[-1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.binary()),
+                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
                  pa.array(prefix, pa.list_(pa.int64())), pa.array(bitmap, pa.binary()),
                  pa.array(fold, pa.list_(pa.int64()))],
-                ["doc_id", "n", "node", "prefix", "bitmap", "fold"],
+                ["doc_id", "n", "digest", "prefix", "bitmap", "fold"],
             )
 
-    kind = "doc_id bigint, n bigint, node binary, prefix array<bigint>, bitmap binary, fold array<bigint>"
+    kind = "doc_id bigint, n bigint, digest binary, prefix array<bigint>, bitmap binary, fold array<bigint>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, kind)
 
 
@@ -172,12 +172,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, ov
     def sets(batches):
         for batch in batches:
             rows, found = [], []
-            wanted = batch["node"].to_pylist()
+            node, digest = batch["node"].to_pylist(), batch["digest"].to_pylist()
             for i, s in _text_sets(batch, size):
-                if len(s) and hashlib.md5(s.tobytes()).digest() == wanted[i]:
-                    rows.append(wanted[i])
+                if len(s) and hashlib.md5(s.tobytes()).digest() == digest[i]:
+                    rows.append(node[i])
                     found.append(s.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(found, pa.binary())], ["node", "found"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(found, pa.binary())], ["node", "found"])
 
     def linked(batches):
         for batch in batches:
@@ -191,16 +191,16 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, ov
     right = nodes.select(F.col("node").alias("b"), F.col("n").alias("m"), F.col("bitmap").alias("other"))
     near = pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "bitmap", "other")
     near = runtime.cut_lineage(near.mapInArrow(close, near.schema).select("a", "b"))
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first"), "node")
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "digest", "first"), "node")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("first"), "text").join(
         wanted.withColumnRenamed("first", "id"), F.col("first").eqNullSafe(F.col("id"))
     )
-    held = texts.select("node", "text").mapInArrow(sets, "node binary, found binary").dropDuplicates(["node"])
+    held = texts.select("node", "digest", "text").mapInArrow(sets, "node bigint, found binary").dropDuplicates(["node"])
     held = runtime.cut_lineage(held)
     full = near.join(held.withColumnRenamed("node", "a"), "a").join(
         held.select(F.col("node").alias("b"), F.col("found").alias("other")), "b"
     )
-    return runtime.cut_lineage(full.select("a", "b", "found", "other").mapInArrow(linked, "a binary, b binary"))
+    return runtime.cut_lineage(full.select("a", "b", "found", "other").mapInArrow(linked, "a bigint, b bigint"))
 
 
 def _meet(rows: DataFrame, overlap: Overlap) -> DataFrame:
@@ -228,10 +228,11 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     docs, overlap = docs.select("doc_id", "text"), Overlap(percent)
     levels = docs.sparkSession.sparkContext.broadcast(rarity_levels(ngram_counters(docs, size)))
     sets = runtime.cut_lineage(document_sets(docs, size, overlap, levels))
-    first = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    # one of the rows that hold a set stands for it
-    nodes = sets.join(first.withColumnRenamed("node", "of"), (F.col("node") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
-    nodes = runtime.cut_lineage(nodes.select("node", "first", "n", "prefix", "bitmap", "fold").dropDuplicates(["node"]))
+    first = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    # one of the rows that hold a set stands for it, under a short number
+    nodes = sets.join(first.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
+    nodes = nodes.select("digest", "first", "n", "prefix", "bitmap", "fold").dropDuplicates(["digest"])
+    nodes = runtime.cut_lineage(nodes.select(F.monotonically_increasing_id().alias("node"), "*"))
 
     # sets this small link only if they are equal
     least = -(-percent // (100 - percent)) if percent < 100 else None
@@ -271,9 +272,9 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     rest = _meet(single, overlap).unionByName(_meet(many, overlap)).distinct()
     links = _verified(rest, nodes, docs, size, overlap)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component_id").alias("b")).unionByName(links), "a", "b")
-    whole = nodes.select("node", "first").join(parts, "node", "left").withColumn("component", F.coalesce("component_id", "node"))
+    whole = nodes.select("node", "digest", "first").join(parts, "node", "left").withColumn("component", F.coalesce("component_id", "node"))
     smallest = whole.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = whole.drop("component_id").join(smallest, "component").select(F.col("node").alias("of"), "component_id")
-    return sets.join(named, F.col("node") == F.col("of"), "left").select(
+    named = whole.drop("component_id").join(smallest, "component").select(F.col("digest").alias("of"), "component_id")
+    return sets.join(named, F.col("digest") == F.col("of"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
