@@ -227,12 +227,14 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     """
     docs, overlap = docs.select("doc_id", "text"), Overlap(percent)
     levels = docs.sparkSession.sparkContext.broadcast(rarity_levels(ngram_counters(docs, size)))
-    sets = runtime.cut_lineage(document_sets(docs, size, overlap, levels))
-    first = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    # one of the rows that hold a set stands for it, under a short number
-    nodes = sets.join(first.withColumnRenamed("digest", "of"), (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("first")))
-    nodes = nodes.select("digest", "first", "n", "prefix", "bitmap", "fold").dropDuplicates(["digest"])
-    nodes = runtime.cut_lineage(nodes.select(F.monotonically_increasing_id().alias("node"), "*"))
+    # stored by column, as most steps need only some
+    folder = runtime.run_folder(docs.sparkSession, "shingles")
+    document_sets(docs, size, overlap, levels).select(F.monotonically_increasing_id().alias("node"), "*").write.parquet(folder)
+    sets = docs.sparkSession.read.parquet(folder)
+    # one of the rows that hold a set stands for it, under its short number
+    by_id = F.min(F.struct(F.col("doc_id").isNull().alias("lacks"), F.col("doc_id").alias("first"), "node")).alias("x")
+    heads = sets.where("digest is not null").groupBy("digest").agg(by_id).select("x.node", "x.first")
+    nodes = sets.join(runtime.cut_lineage(heads), "node")
 
     # sets this small link only if they are equal
     least = -(-percent // (100 - percent)) if percent < 100 else None
