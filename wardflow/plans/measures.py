@@ -162,6 +162,43 @@ def cumulative_denied_amount(denials: DataFrame) -> DataFrame:
     ).withColumn("denied_cumulative", _c("denied_cumulative").cast("decimal(18,2)"))
 
 
+CHARGE_SUMS = "department_id bigint, service_month date, posted_month date, charges bigint, units bigint, last_day date"
+
+
+def charge_sums(charges: DataFrame) -> DataFrame:
+    """Units of active charges per department, month of service and month of posting, and the latest service day of any row."""
+    active = norm_eq("txn_type", "Charge") & norm_eq("status", "Active")
+    day = _c("service_ts").cast("date")
+    return charges.groupBy("department_id", F.trunc(day, "month").alias("service_month"), F.trunc("posted_ts", "month").alias("posted_month")).agg(
+        F.count(F.when(active, 1)).alias("charges"), F.sum(F.when(active, _c("units"))).cast("bigint").alias("units"), F.max(day).alias("last_day")
+    )
+
+
+def restated_units(sums: DataFrame, first_day: DateLike = dt.date(2022, 10, 1), last_day: DateLike = dt.date(2024, 6, 30)) -> DataFrame:
+    """Running units per department and month, now and as they stood when the month closed, from :func:`charge_sums`.
+
+    At a month's close its total lacked what was posted later, so units enter that
+    total in their month of service or of posting, whichever is later.  The calendar
+    must consist of whole months.
+    """
+    first, last = as_date(first_day), as_date(last_day)
+    sold = sums.where("charges > 0").withColumn("units", F.when(_c("service_month").between(F.lit(first), F.lit(last)), _c("units")))
+    horizon = sums.select(_c("last_day").alias("sale_date"))
+    total = lambda date, out: cumulative(
+        sold.select("department_id", "units", date.alias("sale_date")), horizon, "units", ["department_id"], first, last, "month", "all", out
+    )
+    now = total(_c("service_month"), "units_now")
+    closed = total(F.greatest("service_month", "posted_month"), "at_close").select(
+        _c("department_id").alias("_department"), _c("period_start").alias("_start"), "at_close"
+    )
+    both = now.join(closed, now["department_id"].eqNullSafe(closed["_department"]) & (now["period_start"] == closed["_start"]))
+    at_close = F.when(_c("units_now").isNotNull(), F.coalesce("at_close", F.lit(0)))
+    return both.select(
+        "department_id", "period_start", "period_end", _c("units_now").cast("bigint"), at_close.cast("bigint").alias("units_at_close"),
+        (_c("units_now") - at_close).cast("bigint").alias("late_units"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -221,3 +258,16 @@ CUMULATIVE_DENIED_AMOUNT_SQL = _cumulative_sql(
     "SELECT max(post_date) FROM denial_lines", "payer_id", "2022-11-01", "2024-06-30", "month", "sales",
     "denied_cumulative", "DECIMAL(18,2)",
 )
+
+CHARGE_UNITS_RESTATED_SQL = f"""
+WITH now AS ({CUMULATIVE_CHARGE_UNITS_SQL}),
+posted AS (
+  SELECT n.department_id, n.period_start, sum(c.units) AS units
+  FROM now n JOIN charge_lines c ON c.department_id IS NOT DISTINCT FROM n.department_id
+   AND CAST(service_ts AS DATE) BETWEEN DATE '2022-10-01' AND period_end AND CAST(posted_ts AS DATE) <= period_end
+  WHERE lower(rtrim(txn_type)) = 'charge' AND lower(rtrim(status)) = 'active' GROUP BY 1, 2)
+SELECT n.department_id, n.period_start, n.period_end, units_cumulative AS units_now,
+       CASE WHEN units_cumulative IS NOT NULL THEN CAST(coalesce(units, 0) AS BIGINT) END AS units_at_close,
+       CAST(units_cumulative - coalesce(units, 0) AS BIGINT) AS late_units
+FROM now n LEFT JOIN posted p ON n.department_id IS NOT DISTINCT FROM p.department_id AND n.period_start = p.period_start
+"""

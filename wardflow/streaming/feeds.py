@@ -34,16 +34,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardflow import runtime, schemas
 from wardflow.functions import composite_key, norm_eq, to_day
 from wardflow.plans import denials as denial_plan
+from wardflow.plans import measures
 from wardflow.plans.census import PIVOT_COUNTS
+from wardflow.plans.encounters import department_stays
 from wardflow.plans.labor import PAY_CALENDAR, PayCalendar
 from wardflow.sinks.tables import ParquetTable
 
 
+#: Delivered files of one micro-batch at most.
+MAX_FILES = 1000
+
+
 def _c(name: str) -> Column:
     return F.col(name)
 
 
-def read_feed(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """A streaming read of a landing folder of Parquet deliveries of ``table``."""
     return (
         spark.readStream.schema(schemas.source_schema(table))
@@ -65,9 +71,11 @@ def day_time(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)
 
 
-def upsert(table: ParquetTable, updates: DataFrame, key: Sequence[str]) -> None:
+def upsert(table: ParquetTable, updates: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
     """Replaces the rows of ``table`` whose ``key`` appears in ``updates`` and adds the rest.
 
+    Updates for which ``keep`` does not hold only remove what they replace.
+
     Only partitions that receive updates are rewritten; their partition
     values are read from the (small) micro-batch.
     """
@@ -87,7 +95,7 @@ def upsert(table: ParquetTable, updates: DataFrame, key: Sequence[str]) -> None:
             cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"_u_{k}"]) for k in key])
             return current.join(keys, cond, "left_anti")
 
-        table.load(updates, rewrite=[(hit, keep_others)])
+        table.load(updates if keep is None else updates.where(keep), rewrite=[(hit, keep_others)])
     finally:
         updates.unpersist()
 
@@ -95,7 +103,7 @@ def upsert(table: ParquetTable, updates: DataFrame, key: Sequence[str]) -> None:
 # --------------------------------------------------------------- ADT pivot
 def adt_daily_pivot(
     spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> DataFrame:
     """Keeps the per-visit, per-room daily ADT pivot of every day and source current.
 
@@ -129,7 +137,7 @@ def adt_daily_pivot(
 
 # ------------------------------------------------------------- AR snapshots
 def ar_snapshot_ingest(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = MAX_FILES
 ) -> DataFrame:
     """Appends snapshot deliveries to a table partitioned by snapshot date, dropping exact redeliveries.
 
@@ -156,7 +164,7 @@ CASE_COUNTS = "location_id bigint, pay_date date, cases bigint"
 
 def case_counts_by_pay_date(
     spark: SparkSession, landing_dir: str, target: str, checkpoint: str, calendar: PayCalendar = PAY_CALENDAR,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> DataFrame:
     """Distinct posted cases per location and pay date, kept current as case rows arrive.
 
@@ -191,7 +199,7 @@ def hour_start(ts: str) -> Column:
 
 
 def charge_units_hourly(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = MAX_FILES
 ) -> DataFrame:
     """Hourly units per department of active charges; late postings update closed hours."""
     table = ParquetTable(spark, target, HOURLY_UNITS, partition_by=("service_month",))
@@ -213,13 +221,111 @@ def charge_units_hourly(
     return table.read().drop("service_month")
 
 
+# ---------------------------------------------------------- restated units
+RESTATED_UNITS = (
+    "department_id bigint, period_start date, period_end date, units_now bigint, units_at_close bigint, late_units bigint"
+)
+
+
+def charge_units_restated(
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = MAX_FILES
+) -> DataFrame:
+    """Running charge units per department and month, now and at the month's close.
+
+    The stream keeps sums per month of service and of posting in a table beside
+    ``target``.  A late posting changes one of them, and the running totals of all
+    later months are added up again from these sums, never from the charges.
+    """
+    sums = ParquetTable(spark, f"{target.rstrip('/')}_sums", measures.CHARGE_SUMS, partition_by=("service_month",))
+    totals = ParquetTable(spark, target, RESTATED_UNITS)
+    charges = read_feed(spark, landing_dir, "charge_lines", max_files_per_trigger)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        upsert(sums, sums.conform(batch), ["department_id", "service_month", "posted_month"])
+        totals.full_refresh(measures.restated_units(sums.read()))
+
+    run_until_caught_up(measures.charge_sums(charges).writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    return totals.read()
+
+
+# --------------------------------------------------------- cases and charges
+CHARGE_GAPS = "location_id bigint, service_date date, cases bigint, charges bigint, service_month date"
+
+
+def case_charge_gaps(
+    spark: SparkSession, cases_dir: str, charges_dir: str, target: str, checkpoint: str, max_files_per_trigger: int = MAX_FILES
+) -> DataFrame:
+    """Surgical cases per location and day that lack a charge there, from both feeds.
+
+    No key links a case to its charges, so each day compares how many there are.
+    Either may come first and however late; every case and charge counts once, for
+    which the state keeps one key of each.
+    """
+    table = ParquetTable(spark, target, CHARGE_GAPS, partition_by=("service_month",))
+    one = lambda kind, id_, place: [F.lit(kind).alias("kind"), _c(id_).alias("id"), _c(place).alias("location_id"), to_day("service_ts").alias("service_date")]
+    posted = read_feed(spark, cases_dir, "surgical_cases", max_files_per_trigger).where(norm_eq("log_status", "Posted"))
+    charged = read_feed(spark, charges_dir, "charge_lines", max_files_per_trigger).where(
+        norm_eq("txn_type", "Charge") & norm_eq("status", "Active") & _c("department_id").isNotNull()
+    )
+    both = posted.select(*one("case", "case_id", "location_id")).unionByName(charged.select(*one("charge", "charge_id", "department_id")))
+    agg = both.dropDuplicates(["kind", "id", "location_id", "service_date"]).groupBy("location_id", "service_date").agg(
+        F.count(F.when(_c("kind") == "case", 1)).alias("cases"), F.count(F.when(_c("kind") == "charge", 1)).alias("charges")
+    )
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.withColumn("service_month", F.trunc("service_date", "month"))
+        upsert(table, table.conform(rows), ["location_id", "service_date"])
+
+    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    lacking = F.greatest(_c("cases") - _c("charges"), F.lit(0)).alias("uncharged_cases")
+    return table.read().where("cases > 0").select("location_id", "service_date", "cases", "charges", lacking)
+
+
+# ------------------------------------------------------------- open stays
+LONG_STAYS = (
+    "start_event_id bigint, encounter_id bigint, department_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, start_month date"
+)
+
+
+def open_stay_alerts(
+    spark: SparkSession, landing_dir: str, target: str, checkpoint: str, limit: dt.timedelta = dt.timedelta(days=14),
+    max_files_per_trigger: int = MAX_FILES,
+) -> DataFrame:
+    """One alert for every department stay that is open, or was, for longer than ``limit``.
+
+    The state holds each encounter's distinct events, and new ones bring its stays up
+    to date: a late departure ends an alert's stay or withdraws the alert.  Time is that
+    of the latest event seen.  Only stays without a departure within the limit are
+    stored in ``target``, so another limit needs another target and checkpoint.
+    """
+    table = ParquetTable(spark, target, LONG_STAYS, partition_by=("start_month",))
+    clock = ParquetTable(spark, f"{target.rstrip('/')}_clock", "latest timestamp_ntz")
+    event = F.struct("event_id", "event_type", "event_ts", "department_id")
+    agg = read_feed(spark, landing_dir, "adt_events", max_files_per_trigger).groupBy("encounter_id").agg(
+        F.collect_set(event).alias("events"), F.max("event_ts").alias("latest")
+    )
+    after = lambda ts: F.timestamp_add("MICROSECOND", F.lit(limit // dt.timedelta(microseconds=1)), ts)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        stays = department_stays(batch.select("encounter_id", F.inline("events"))).withColumn("start_month", F.trunc("start_ts", "month"))
+        long = _c("end_ts").isNull() | (_c("end_ts") > after(_c("start_ts")))
+        upsert(table, table.conform(stays), ["start_event_id"], keep=long)
+        clock.full_refresh(clock.read().unionByName(batch.select("latest")).agg(F.max("latest").alias("latest")))
+
+    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    now = F.broadcast(clock.read())  # one row
+    return table.read().join(now, after(_c("start_ts")) <= _c("latest")).select(
+        "start_event_id", "encounter_id", "department_id", "start_ts", after(_c("start_ts")).alias("alert_ts"), "end_ts"
+    )
+
+
 # -------------------------------------------------------- current occupancy
 OCCUPANCY = "department_id bigint, arrivals bigint, departures bigint, net bigint"
 
 
 def current_occupancy(
     spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> DataFrame:
     """Running arrivals, departures and net patients per department; redeliveries count once."""
     table = ParquetTable(spark, target, OCCUPANCY)
@@ -241,7 +347,7 @@ def current_occupancy(
 # ----------------------------------------------------------- denials upsert
 def denials_upsert(
     spark: SparkSession, landing_dir: str, lookups: DataFrame, target: str, checkpoint: str,
-    prefix: str = denial_plan.SOURCE_PREFIX, max_files_per_trigger: int = 1,
+    prefix: str = denial_plan.SOURCE_PREFIX, max_files_per_trigger: int = MAX_FILES,
 ) -> DataFrame:
     """Merges arriving denial rows into the conformed fact by ``denial_id``.
 
