@@ -1,11 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from wardflow.jobs import denials as jobs
 from wardflow.plans import denials as plan
-from wardflow.sources.remote import slice_predicates
+from wardflow.sources.remote import balanced_cuts, cut_predicates, read_sliced, slice_predicates
 
 RUN_TS = dt.datetime(2024, 7, 1, 3, 0, 0)
 
@@ -49,12 +50,20 @@ def test_full_refresh_replaces_and_survives_failure(spark, sf001, tmp_path):
 
 
 def test_quantile_sketch_within_one_percent(spark, sf001):
-    exact = {r["reason_group"]: r for r in jobs.denial_days_to_close_stats(spark, sf001).collect()}
-    approx = jobs.approx_days_to_close_quantiles(spark, sf001).collect()
-    assert approx
-    for r in approx:
-        assert r["closed_count"] == exact[r["reason_group"]]["closed_count"]
-        assert r["p50"] is not None and r["p90"] is not None
+    """At least the asked share of days, less one percent, is no larger than the sketch's answer, and no less is."""
+    days = duck(sf001).sql(
+        "SELECT reason_group, list(days_to_close) FROM (SELECT DISTINCT * FROM denial_lines) "
+        "WHERE lower(rtrim(status)) = 'closed' AND days_to_close IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    exact = {r["reason_group"]: r["closed_count"] for r in jobs.denial_days_to_close_stats(spark, sf001).collect()}
+    approx = {r["reason_group"]: r for r in jobs.approx_days_to_close_quantiles(spark, sf001).collect()}
+    assert approx.keys() == exact.keys() == dict(days).keys()
+    for group, listed in days:
+        found = approx[group]
+        assert found["closed_count"] == exact[group]
+        for share, value in ((0.5, found["p50"]), (0.9, found["p90"])):
+            below, upto = (sum(test(d) for d in listed) / len(listed) for test in (lambda d: d < value, lambda d: d <= value))
+            assert below - 0.01 <= share <= upto + 0.01
 
 
 @pytest.mark.parametrize("lo,hi,n", [(1, 100, 7), (5, 5, 3), (1, 3, 10), (-50, 1000, 16)])
@@ -73,3 +82,16 @@ def test_extract_is_the_same_multiset(spark, sf001):
     src = spark.read.parquet(f"{sf001}/denial_lines.parquet")
     assert df.count() == src.count()
     assert df.exceptAll(src).count() == 0 and src.exceptAll(df).count() == 0
+
+
+def test_slices_of_an_uneven_key_are_balanced(spark):
+    """Ids that get ever sparser, with a gap and NULLs: each row is in one slice, none of which is above twice the mean."""
+    keys = spark.range(20_000).selectExpr("CASE WHEN id % 1000 = 7 THEN NULL ELSE CAST(pow(id, 3) / 1000 AS BIGINT) + id + IF(id > 9000, 1000000000, 0) END AS k", "id")
+    cuts = balanced_cuts(keys, "k", 16)
+    assert len(cuts) == 15 and cuts == sorted(set(cuts))
+    counts = [keys.where(p).count() for p in cut_predicates("k", cuts)]
+    assert sum(counts) == 20_000 and max(counts) <= 2 * 20_000 / 16
+    parts = read_sliced(keys, "k", 16).groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n"), F.min("k"), F.max("k")).orderBy("p").collect()
+    assert [r.n for r in parts] == counts
+    assert balanced_cuts(keys.where("k is null"), "k", 16) == balanced_cuts(keys, "k", 1) == []
+    assert read_sliced(keys.limit(0), "k", 4).count() == 0

@@ -128,18 +128,30 @@ def cumulative_units_monthly(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     ).withColumn("units_cumulative", _c("units_cumulative").cast("bigint"))
 
 
-def cumulative_units_by_grain(lineitem: DataFrame) -> DataFrame:
+def cumulative_units_by_grain(
+    lineitem: DataFrame, first_day: DateLike = dt.date(1995, 1, 1), last_day: DateLike = dt.date(2002, 12, 31)
+) -> DataFrame:
+    """Unsliced running units at every grain, rolled up from one sum per day.
+
+    A period's running total is that of its last day.  From the first scan on there is
+    one row per day, so the windows are small.
+    """
+    first, last = as_date(first_day), as_date(last_day)
     q = _c("l_quantity")
     units = F.when(q.isNull() | F.isnan(q) | (F.abs(q) == float("inf")), F.lit(None)).otherwise(q.cast("bigint"))
-    sales = lineitem.select(_c("l_shipdate").cast("date").alias("sale_date"), units.alias("units"))
-    parts = []
-    for grain in GRAINS:
-        periods = cumulative(sales, sales, "units", [], dt.date(1995, 1, 1), dt.date(2002, 12, 31), grain, out="units_cumulative")
-        parts.append(periods.select(F.lit(grain).alias("grain"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("units_cumulative", _c("units_cumulative").cast("bigint"))
+    sold = lineitem.groupBy(_c("l_shipdate").cast("date").alias("day")).agg(F.sum(units).alias("units"), F.max(_c("l_shipdate").cast("date")).alias("sold"))
+    calendar = lineitem.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    days = sold.unionByName(calendar, allowMissingColumns=True).groupBy("day").agg(F.sum("units").alias("units"), F.max("sold").alias("sold"))
+    every = Window.partitionBy(F.lit(0))
+    days = days.withColumn("horizon", F.max("sold").over(every)).where(_c("day").between(F.lit(first), F.lit(last)))
+    running = F.sum("units").over(every.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    periods = F.array(*[
+        F.struct(F.lit(g).alias("grain"), start.alias("period_start"), period_end(start, g, last).alias("period_end"))
+        for g in GRAINS for start in [period_start(_c("day"), g, first)]
+    ])
+    listed = days.withColumn("running", running).select("day", "running", "horizon", F.inline(periods))
+    shown = F.when(_c("period_start") <= F.max("horizon"), F.max_by("running", "day"))
+    return listed.groupBy("grain", "period_start", "period_end").agg(shown.cast("bigint").alias("units_cumulative"))
 
 
 def cumulative_charge_units(charges: DataFrame) -> DataFrame:

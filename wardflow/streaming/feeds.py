@@ -345,19 +345,27 @@ def current_occupancy(
 
 
 # ----------------------------------------------------------- denials upsert
+ID_PLACES = "denial_id bigint, post_date date, id_range bigint"
+#: Denial ids whose places are stored together.
+ID_RANGE = 1_000_000
+
+
 def denials_upsert(
     spark: SparkSession, landing_dir: str, lookups: DataFrame, target: str, checkpoint: str,
     prefix: str = denial_plan.SOURCE_PREFIX, max_files_per_trigger: int = MAX_FILES,
 ) -> DataFrame:
     """Merges arriving denial rows into the conformed fact by ``denial_id``.
 
-    The fact is partitioned by posting date.  For each micro-batch the
-    partitions already holding one of its denial ids are found from a scan
-    of two columns, rewritten without those ids, and the batch's conformed
-    rows are added; a redelivered denial therefore replaces its old row
-    wherever it was.
+    The fact is partitioned by posting date.  A table beside ``target`` notes, by
+    ranges of ids, under which dates each id was ever written.  A micro-batch reads
+    only the ranges of its own ids there, rewrites the dates that they name without
+    these ids, and adds its conformed rows; a redelivered denial therefore replaces
+    its old row wherever it was.  Places are noted before the fact changes, so a
+    batch that is repeated after a failure finds all of them.
     """
     table = ParquetTable(spark, target, schemas.DENIALS, partition_by=("post_date",))
+    places = ParquetTable(spark, f"{target.rstrip('/')}_places", ID_PLACES, partition_by=("id_range",))
+    id_range = F.floor(_c("denial_id") / ID_RANGE).alias("id_range")
     rows = read_feed(spark, landing_dir, "denial_lines", max_files_per_trigger)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -366,9 +374,11 @@ def denials_upsert(
         conformed = table.conform(conformed).persist()
         try:
             ids = conformed.select(_c("denial_id").alias("_id"))
-            current = table.read().select("denial_id", "post_date")
+            upsert(places, places.conform(conformed.select("denial_id", "post_date", id_range)), ["denial_id", "post_date"])
+            touched = [r[0] for r in conformed.select(id_range).distinct().collect()]
+            known = places.read().where(_c("id_range").isin(touched))
             holding = {
-                r[0] for r in current.join(ids, current["denial_id"] == ids["_id"], "left_semi")
+                r[0] for r in known.join(ids, known["denial_id"] == ids["_id"], "left_semi")
                 .select("post_date").distinct().collect()
             }
 
