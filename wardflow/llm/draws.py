@@ -14,17 +14,20 @@ EXACT = 10**9
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """How many of ``drawn`` balls, taken without putting back, are good ones.
-
-    Beyond the exact sampler's range the normal limit is used; its error there is
-    far below the spread of the count itself.
-    """
+    """How many of ``drawn`` balls, taken without putting back, are good ones."""
     total = good + bad
     if total < EXACT:
         return int(rng.hypergeometric(good, bad, drawn)) if drawn else 0
+    # chances relative to the most likely count, over all counts whose chance a float can add to 1
     share = good / total
-    spread = math.sqrt(drawn * share * (1 - share) * max(0.0, (total - drawn) / (total - 1)))
-    return min(good, drawn, max(0, drawn - bad, round(rng.normal(drawn * share, spread))))
+    reach = 12 + int(12 * math.sqrt(drawn * share * (1 - share)))
+    likely = (drawn + 1) * (good + 1) // (total + 2)
+    counts = np.arange(max(0, drawn - bad, likely - reach), min(good, drawn, likely + reach) + 1)
+    less, more = counts[:-1].astype(float), counts[1:].astype(float)
+    steps = np.log(good - less) + np.log(drawn - less) - np.log(more) - np.log(bad - drawn + more)
+    chance = np.concatenate([[0.0], np.cumsum(steps)])
+    upto = np.cumsum(np.exp(chance - chance.max()))
+    return int(counts[np.searchsorted(upto, rng.random() * upto[-1], "right")])
 
 
 def draw_colours(rng: np.random.Generator, colours: list[int], drawn: int) -> list[int]:

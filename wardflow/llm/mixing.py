@@ -1,11 +1,11 @@
 """Mixing the documents of several sources to target weights.
 
 Each source's documents are laid end to end in random order, as a line of words
-that is repeated when the source is wanted more than once.  The mix takes the
-start of that line, up to the source's target.  The line is cut into blocks; a
-tree of hypergeometric draws splits every source's blocks exactly among the
-output shards, each shard draws its own blocks of the permuted line, and shuffles
-the documents in them.
+that repeats as often as the source may be taken.  The line is cut into blocks,
+which are permuted.  A tree of hypergeometric draws splits the number of blocks
+that every source's target needs exactly among the output shards.  Each shard takes
+that many blocks of its own stretch of the permuted line, leaves the rest, and
+shuffles the documents in them.
 """
 
 from __future__ import annotations
@@ -54,10 +54,11 @@ def plan_mix(
     share the size of all documents in words; a source is taken ``repeats``
     times at most.  The column holds ``size``, ``source_size``, ``target`` (of the
     source, in words), ``taken`` (words, repeats counted) and ``draws``: one
-    entry for each copy, with its ``words``, ``shard`` and ``turn`` (its place in
-    the shard's random order).  Only the last document taken of a source may be
-    taken in part.  A document without words is not taken.  The same rows give
-    the same mix.  The driver reads one row per source.
+    entry for each copy with words in the mix, with these ``words``, the ``shard`` of the
+    first, whether the copy ``starts`` with it, and ``turn`` (its place in the shard's
+    random order).  Documents at the edge of a block may be taken in part; a source's
+    words add up to its target.  A document without words is not taken.  The same rows
+    and ``seed`` give the same mix.  The driver reads one row per source.
     """
     spark, kept = docs.sparkSession, docs.drop(column)
     own = [F.col(f"`{c}`") for c in kept.columns]
@@ -75,14 +76,23 @@ def plan_mix(
     quotas = draws.split_table(rng, blocks, draws.even_parts(sum(blocks), shards))
     recipe = []
     for name, target, n, quota in zip(names, targets, blocks, quotas, strict=True):
-        step = int(0.618 * n) or 1  # with no common divisor, its multiples visit every block once
-        while math.gcd(step, n) > 1:
+        line = repeats * totals[name]
+        whole = max(1, line // block_words)  # a shorter block at the end keeps its place
+        step = int(rng.integers(1, whole + 1))  # with no common divisor, its multiples visit every block once
+        while math.gcd(step, whole) > 1:
             step += 1
-        recipe.append({"name": name, "source_size": totals[name], "target": target, "wanted": round(target),
-                       "blocks": max(n, 1), "step": step, "ends": np.cumsum(quota).tolist()})
+        spare = -(-line // block_words) - n
+        ends = np.cumsum(quota) + [i * spare // shards for i in range(shards)]
+        recipe.append({
+            "name": name, "source_size": totals[name], "target": target, "whole": whole, "step": step, "first": int(rng.integers(whole)),
+            "stretches": [{"from": int(e - q), "to": int(e)} for e, q in zip(ends, quota, strict=True)],
+            "last": max((int(e) - 1 for e, q in zip(ends, quota, strict=True) if q), default=-1),
+            "rest": round(target) - (n - 1) * block_words,  # words of the last block taken
+        })
     recipe = draws.small_table(
         spark, recipe,
-        "name: string, source_size: bigint, target: double, wanted: bigint, blocks: bigint, step: bigint, ends: array<bigint>",
+        "name: string, source_size: bigint, target: double, whole: bigint, step: bigint, first: bigint, "
+        "stretches: array<struct<`from`: bigint, `to`: bigint>>, last: bigint, rest: bigint",
     )
 
     before = F.sum("length").over(Window.partitionBy("of").orderBy("part")) - F.col("length")
@@ -95,11 +105,21 @@ def plan_mix(
 
     def copy(i: Column) -> Column:
         at = i * F.col("source_size") + F.col("before") + F.col("end") - F.col("size")
-        block = F.pmod(F.floor(at / block_words) * F.col("step"), F.col("blocks"))
+
+        def part(block: Column) -> Column:
+            place = F.when(block < F.col("whole"), F.pmod(block * F.col("step") + F.col("first"), F.col("whole"))).otherwise(block)
+            upto = block * block_words + F.when(place == F.col("last"), F.col("rest")).otherwise(block_words)
+            begin = F.greatest(at, block * block_words)
+            return F.struct(
+                F.greatest(F.lit(0), F.least(at + F.col("size"), upto) - begin).alias("words"), (begin == at).alias("starts"),
+                (F.array_position(F.transform("stretches", lambda s: (s["from"] <= place) & (place < s["to"])), F.lit(True)) - 1).cast("int").alias("shard"),
+            )
+
+        held = F.sequence(F.floor(at / block_words), F.floor((at + F.greatest("size", F.lit(1)) - 1) / block_words))
+        parts = F.filter(F.transform(held, part), lambda p: (p["words"] > 0) & (p["shard"] >= 0))
         return F.struct(
-            F.greatest(F.lit(0), F.least("size", F.col("wanted") - at)).alias("words"),
-            F.size(F.filter("ends", lambda end: end <= block)).alias("shard"),
-            F.xxhash64("turn", i).alias("turn"),
+            F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, p: total + p["words"]).alias("words"),
+            F.get(parts, F.lit(0))["shard"].alias("shard"), F.get(parts, F.lit(0))["starts"].alias("starts"), F.xxhash64("turn", i).alias("turn"),
         )
 
     drawn = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), copy), lambda x: x["words"] > 0)
@@ -111,10 +131,10 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, shards: int = 8, **plan) -> DataFrame:
-    """The mix itself: every drawn copy as a whole document, shard by shard in random order.
+    """The mix itself: every copy whose first word is drawn, as a whole document, shard by shard in random order.
 
     Returns the columns of ``docs``.  ``plan`` goes to :func:`plan_mix`.
     """
-    copies = plan_mix(docs, shards=shards, column="_mix", **plan).select("*", F.explode("_mix.draws").alias("_draw")).drop("_mix")
+    copies = plan_mix(docs, shards=shards, column="_mix", **plan).select("*", F.explode("_mix.draws").alias("_draw")).drop("_mix").where("_draw.starts")
     mixed = copies.repartition("_draw.shard", F.pmod("_draw.turn", F.lit(64))).sortWithinPartitions("_draw.shard", "_draw.turn")
     return mixed.drop("_draw")
