@@ -147,6 +147,15 @@ def test_contexts_of_identifiers_with_blanks_or_without_digits(spark, known, oth
     assert {k: v for k, v in extra.items() if v} == {20 + i: [x] for i, x in enumerate(others)}
 
 
+def test_numbers_that_fail_a_known_format_are_not_found_by_context(spark):
+    # addresses and numbers are made up for the test
+    failed = ["1234 5678 9012 3456", "1234567890123456", "300.1.2.3"]
+    assert not any(valid("card", x) for x in failed[:2])
+    texts = [f"well, reach: user{i}@example.org now" for i in range(20)] + [f"so reach: {x} now" for x in [*failed, "AB12-CD34-EF56"]]
+    got = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if any(s.kind == "context" for s in r.spans)} == {23}
+
+
 def test_languages_of_held_out_texts():
     sentences = {
         "en": "the house of the old man was near the river and he went there with his dog",
@@ -156,8 +165,8 @@ def test_languages_of_held_out_texts():
     pieces = language.Pieces(sorted({w[i:j] for s in sentences.values() for w in ("▁" + x for x in s.split()) for i in range(len(w)) for j in range(i + 1, min(i + 5, len(w)) + 1)}))
     chance = np.stack([language.fit_language(pieces, Counter(s.split())) for s in sentences.values()], axis=1)
     model = language.LanguageModel(list(sentences), pieces, chance)
-    names, scores = model.score(pa.array(["The dog was there", "der hund war dort", "le chien était là", None, "12 !", "x" * 5000]))
-    assert names[:5] == ["en", "de", "fr", "und", "und"] and all(0 <= s <= 1 for s in scores)
+    names, scores = model.score(pa.array(["The dog was there", "der hund war dort", "le chien était là", None, "12 !", "½ ³", "x" * 5000]))
+    assert names[:6] == ["en", "de", "fr", "und", "und", "und"] and all(0 <= s <= 1 for s in scores)
 
 
 def test_languages_are_learned_from_a_table(spark):

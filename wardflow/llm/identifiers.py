@@ -44,6 +44,9 @@ INSTANCE = r"^\p{L}++[^\p{L}\p{N}]+?(?=\([0-9]+\)|[\p{L}\p{N}])"
 #: Keys of 32 or more hexadecimal digits are seeds besides the formats above.
 KEY = "^[0-9a-fA-F]{32,}$"
 
+#: Instances of a known format's shape; if they are valid they are found as such.
+SHAPED = r"^(?:[0-9](?:[ -]?[0-9]){12,18}|[0-9]+(?:\.[0-9]+){3})$"
+
 SPANS = "array<struct<start: bigint, end: bigint, text: string, before: string>>"
 
 
@@ -144,7 +147,7 @@ def find_identifiers(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Data
     found = found.select("row", "doc_id", known.alias("known"), "mention")
     mentions = found.select("row", "known", F.explode("mention").alias("m")).withColumn("instance", F.regexp_replace("m.text", INSTANCE, ""))
     start = F.col("m.end") - F.length("instance")
-    mentions = mentions.where(F.length(F.regexp_replace("instance", r"[\s()]", "")) >= 6).select(
+    mentions = mentions.where((F.length(F.regexp_replace("instance", r"[\s()]", "")) >= 6) & ~F.col("instance").rlike(SHAPED)).select(
         "row", "instance", start.alias("start"), F.col("m.end").alias("end"),
         F.lower(F.substring("m.text", F.lit(1), F.length("m.text") - F.length("instance"))).alias("pattern"),
         F.exists("known", lambda k: (k["start"] < F.col("m.end")) & (k["end"] > start)).alias("known"),

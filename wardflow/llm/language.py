@@ -162,7 +162,7 @@ class LanguageModel:
             row = np.zeros(len(self.languages) + 1)
             for r in LETTERS.findall(text):
                 row[:-1] += scored[r]
-                row[-1] += len(r)
+                row[-1] += len(r) if r.isascii() else sum(map(str.isalpha, r))  # fractions and powers are no letters
             fresh[k] = row
         rows = [fresh.get(k) if k in fresh else self.known[k] for k in keys]
         self.known.update(fresh)
