@@ -124,3 +124,13 @@ def test_failed_move_leaves_table_as_it_was(spark, tmp_path, monkeypatch):
     with pytest.raises(OSError):
         table.full_refresh(spark.createDataFrame([(2,)], "k bigint"))
     assert [r.k for r in table.read().collect()] == [1]
+
+
+def test_stored_census_is_in_room_order(spark, tmp_path):
+    path = str(tmp_path / "history")
+    rooms = [(i * 7) % 50 for i in range(50)]
+    day = dt.date(2024, 6, 11)
+    rows = _census_rows(spark, [{"census_id": str(r), "source_id": 3, "census_date": day, "room_id": r} for r in rooms]).coalesce(1)
+    census_jobs.load_census_day(census_jobs.history_table(spark, path), rows, day, 3)
+    stored = [r.room_id for r in spark.read.parquet(f"{path}/source_id=3/census_date=2024-06-11").collect()]
+    assert stored == sorted(rooms)

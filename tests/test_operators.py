@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import aging_bucket, composite_key, day_key, label_exact, label_like, norm_eq, source_key
 from wardflow.functions.dates import lookback_start, pay_date
-from wardflow.operators.relational import flag, mark_in, not_in, shift, stack_distinct, us_date, zero_or_missing
+from wardflow.operators.relational import flag, mark_in, not_in, stack_distinct, us_date, zero_or_missing
 
 
 def test_not_in_is_null_aware(spark):
@@ -32,13 +32,12 @@ def test_scalar_helpers(spark):
         norm_eq("status", "posted ").alias("posted"),
         flag(F.col("n") > 0).alias("flag"),
         zero_or_missing(F.col("n")).alias("zero"),
-        shift(F.col("d"), "months", -2).alias("m"),
         day_key("d").alias("key"),
         source_key("5~", F.col("n")).alias("sk"),
         composite_key("id", "d").alias("ck"),
     ).first()
     assert r.us == dt.date(2023, 1, 5) and r.posted is False and r.flag == 0 and r.zero is True
-    assert r.m == dt.date(2024, 1, 15) and r.key == "2024-15-03" and r.sk == "5~" and r.ck == "1|2024-03-15"
+    assert r.key == "2024-15-03" and r.sk == "5~" and r.ck == "1|2024-03-15"
     assert lookback_start("2024-03-15", 1) == dt.date(2024, 1, 1)
 
 

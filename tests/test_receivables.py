@@ -34,3 +34,17 @@ def test_aging_metrics_match_reference_sql(spark, request, data):
     n = assert_same(df, duck(tables), plan.AR_AGING_METRICS_SQL, ignore=("updated_ts",))
     assert n > 0
     assert {r[0] for r in df.select("updated_ts").distinct().collect()} == {RUN_TS}
+
+
+def test_heavy_payers_match_a_plain_count(spark, sf001):
+    sql = """SELECT payer_id, count(*) AS est_rows FROM ar_snapshots WHERE payer_id IS NOT NULL GROUP BY 1
+             HAVING count(*) >= 0.02 * (SELECT count(*) FROM ar_snapshots)"""
+    assert assert_same(jobs.approx_top_payers_by_ar(spark, sf001), duck(sf001), sql) > 0
+
+
+def test_successive_loads_leave_each_month_once(spark, sf001):
+    """March from the load in May, later months from those in June, and nothing twice."""
+    later = plan.AR_AGING_METRICS_SQL
+    march = later.replace("DATE '2024-04-01' AND DATE '2024-06-15'", "DATE '2024-03-01' AND DATE '2024-03-31'")
+    assert march != later
+    assert_same(jobs.ar_metric_window_reload(spark, sf001), duck(sf001), f"SELECT * FROM ({march}) UNION ALL SELECT * FROM ({later})", ignore=("updated_ts",))

@@ -2,7 +2,6 @@
 
 from wardflow.functions.buckets import AGING_EDGES, aging_bucket, bucket_labels
 from wardflow.functions.dates import (
-    day_calendar,
     day_key,
     day_start,
     day_text,
@@ -10,7 +9,6 @@ from wardflow.functions.dates import (
     is_midnight,
     lookback_start,
     month_start,
-    pay_calendar,
     pay_date,
     to_day,
 )
@@ -33,7 +31,6 @@ __all__ = [
     "bucket_labels",
     "composite_key",
     "contains",
-    "day_calendar",
     "day_key",
     "day_start",
     "day_text",
@@ -48,7 +45,6 @@ __all__ = [
     "norm",
     "norm_eq",
     "norm_in",
-    "pay_calendar",
     "pay_date",
     "source_key",
     "to_day",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wardflow import runtime, schemas
 from wardflow.functions.dates import DateLike, as_date
-from wardflow.operators.relational import sorted_for_write
 from wardflow.plans import census as plan
 from wardflow.plans import encounters
 from wardflow.sinks.tables import ParquetTable
@@ -21,7 +20,7 @@ AS_OF = dt.date(2024, 6, 11)
 
 def history_table(spark: SparkSession, path: str) -> ParquetTable:
     """The census history, partitioned by source and census day."""
-    return ParquetTable(spark, path, schemas.CENSUS_HISTORY, partition_by=("source_id", "census_date"))
+    return ParquetTable(spark, path, schemas.CENSUS_HISTORY, partition_by=("source_id", "census_date"), sort_by=("room_id",))
 
 
 def _inputs(spark: SparkSession, tables_dir: str, as_of: DateLike, source_id: int) -> plan.CensusInputs:
@@ -40,7 +39,7 @@ def load_census_day(table: ParquetTable, rows: DataFrame, as_of: DateLike, sourc
     day = as_date(as_of)
     prev = day - dt.timedelta(days=1)
     table.load(
-        sorted_for_write(rows, "room_id"),
+        rows,
         drop=lambda p: p["source_id"] == source_id and p["census_date"] == day,
         rewrite=[(
             lambda p: p["source_id"] == source_id and p["census_date"] == prev,

@@ -9,24 +9,12 @@ Spark can plan them as broadcast-hash or sort-merge joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: Column, columns: Sequence[str] = ()) -> DataFrame:
-    """Left equi lookup: every row of ``df`` stays, unmatched rows get NULLs."""
-    out = df.join(dim, on, "left")
-    return out.select(*df.columns, *columns) if columns else out
-
-
-def lookup_where(df: DataFrame, dim: DataFrame, on: Column, condition: Column) -> DataFrame:
-    """Left join whose right side is filtered first: failing rows stay, null-extended."""
-    return df.join(dim.where(condition), on, "left")
-
-
 def join_effective(
     df: DataFrame, bridge: DataFrame, key: Column, at: Column, start: Column, end: Column,
     residual: Column | None = None, bin_days: int | None = None,
@@ -99,25 +87,6 @@ def zero_or_missing(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)) == 0
 
 
-def shift(c: Column, unit: str, n: int) -> Column:
-    """Moves a date or timestamp by ``n`` months, days or milliseconds."""
-    if unit == "months":
-        return F.add_months(c, n)
-    if unit == "days":
-        return F.date_add(c, n)
-    if unit == "milliseconds":
-        return F.timestamp_add("MILLISECOND", F.lit(n), c)
-    raise ValueError(f"unit must be months, days or milliseconds, not {unit!r}")
-
-
 def us_date(c: Column) -> Column:
     """Month/day/year text (``1/1/2023``) as a date; unparsable text gives NULL."""
     return F.try_to_date(c, "M/d/yyyy")
-
-
-def sorted_for_write(df: DataFrame, *columns: str) -> DataFrame:
-    """Orders rows inside each partition for compact, well-clustered files.
-
-    Stored order carries no meaning; use ``orderBy`` only for display.
-    """
-    return df.sortWithinPartitions(*columns)

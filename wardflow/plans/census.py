@@ -348,10 +348,11 @@ def unit_stay_lengths(census: DataFrame, rooms: DataFrame, source_id: int = CENS
 def reconcile_with_stays(census: DataFrame, rooms: DataFrame, stays: DataFrame, source_id: int = CENSUS_SOURCE) -> DataFrame:
     """Visits that the census, the movement ``stays`` or both put in each unit at the end of each census day."""
     grid = _day_grid(rooms.where(_c("source_id") == source_id).select("location_id").distinct(), census)
-    last = census.agg(F.max(to_day("census_ts"))).scalar()
+    bound = lambda pick: census.agg(pick(to_day("census_ts"))).scalar()
+    since, last = F.greatest(to_day("start_ts"), bound(F.min)), bound(F.max)
     until = F.least(F.coalesce(F.date_sub(to_day("end_ts"), 1), last), last)
-    nights = stays.withColumn("until", until).where(to_day("start_ts") <= _c("until")).select(
-        F.explode(F.sequence(to_day("start_ts"), "until")).alias("census_date"),
+    nights = stays.withColumns({"since": since, "until": until}).where("since <= until").select(
+        F.explode(F.sequence("since", "until")).alias("census_date"),
         _c("department_id").alias("location_id"), _c("encounter_id").alias("visit_id"), F.lit(2).alias("side"),
     )
     seen = matched_feed(census, rooms, source_id).select("census_date", "location_id", "visit_id", F.lit(1).alias("side"))

@@ -100,14 +100,15 @@ def _parse(value: str, dtype: T.DataType) -> object:
 
 
 class ParquetTable:
-    """A Parquet table at ``path`` with a fixed schema and partition columns."""
+    """A Parquet table at ``path`` with a fixed schema and partition columns; each file is in the order of ``sort_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schemas.schema(schema_ddl)
         self.columns = [f.name for f in self.schema.fields]
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self._types = {f.name: f.dataType for f in self.schema.fields}
 
     # ------------------------------------------------------------------ read
@@ -195,6 +196,8 @@ class ParquetTable:
                 staged_df = p if staged_df is None else staged_df.unionByName(p)
             if staged_df is None:
                 staged_df = self.spark.createDataFrame([], self.schema)
+            if self.sort_by:  # with the partitions first, so that the writer need not sort again
+                staged_df = staged_df.sortWithinPartitions(*self.partition_by, *self.sort_by)
             writer = staged_df.write.mode("errorifexists")
             if self.partition_by:
                 writer = writer.partitionBy(*self.partition_by)

@@ -8,10 +8,7 @@ Parquet scan and a type drift fails loudly.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from collections.abc import Iterator
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,18 +55,3 @@ def code_set(lookups: DataFrame, name: str) -> DataFrame:
         .select("code_id", "code", "name", "amount")
         .dropDuplicates(["code_id"])
     )
-
-
-@contextmanager
-def staged(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
-    """Keeps ``df`` materialised for the block and releases it afterwards.
-
-    Use it for an input read several times in one job.  Select and filter the
-    input before staging so the cached copy holds only what the job needs.
-    Lineage is kept, so a lost executor recomputes its blocks.
-    """
-    cached = df.persist(level)
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
