@@ -214,6 +214,21 @@ def test_vectors_match_all_products(spark):
     assert nearest.nearest_vectors(table.where("false"), table.where("false")).count() == 0
 
 
+def test_many_trees_answer_many_queries_without_broadcasts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest, "TREE_ROWS", 100)
+    monkeypatch.setattr(nearest, "QUERY_VALUES", 1000)
+    matrix = np.random.default_rng(5).integers(-3, 4, (700, 6)).astype(float)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(matrix)], "vec_id long, vector array<double>")
+    want = []
+    for q, row in enumerate(matrix):
+        scores = matrix @ row
+        want += [(q, rank, i, scores[i]) for rank, i in enumerate([i for i in np.argsort(-scores, kind="stable") if i != q][:5], 1)]
+    found = nearest.nearest_vectors(table, table)
+    assert sorted(map(tuple, found.collect())) == want
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_longest_rule_decides(spark):
     rules = [urls.Rule("net/", "block"), urls.Rule("example.net/en/", "allow"), urls.Rule("*/ads/*", "block")]
     rows = ["http://a.example.NET/en/1", "http://example.net/de", "http://example.net?x", "http://notexample.net/en/", "x.net/", None, "https://b.org/ads/1#x", "http://b.network/"]

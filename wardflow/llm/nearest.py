@@ -4,15 +4,13 @@ One more component gives all candidate vectors the same length, so that the
 highest inner product is the smallest distance, which triangle inequalities bound.
 Candidates are spread over trees of bounded size.  A tree's nodes are pages: a
 centre with the radius that covers everything below, and the distance of every
-entry to it.  A query opens pages in order of their smallest possible distance,
-and stops when no page can hold anything better.  Stored distances rule out most
-entries before their own distance is computed.
+entry to it.  Many queries go down a tree together, each to the page with the nearest
+centre first, and then only to pages that can hold anything better.  Stored distances
+rule out entries before their own distance is computed.
 """
 
 from __future__ import annotations
 
-import heapq
-import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Components of all vectors in a tree, and of all queries that a task asks it.
+TREE_VALUES = 1 << 22
+QUERY_VALUES = 1 << 20
+#: Smaller trees occupy more tasks, but each is sent all queries, so there are only so many.
 TREE_ROWS = 8192
-QUERY_ROWS = 1024
+SMALL_TREES = 64
+#: Queries that go down a tree together.
+TOGETHER = 1024
 PAGE = 1024
 FANOUT = 16
 
@@ -41,9 +45,10 @@ class Page:
 class Tree:
     """An M-tree over vectors of equal length; ids and scores are exact."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float):
-        self.ids, self.longest = ids, longest
-        rest = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors), 0))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        square = np.einsum("ij,ij->i", vectors, vectors)
+        self.ids, self.longest = ids, float(square.max())
+        rest = np.sqrt(self.longest - square)
         self.points = np.column_stack([vectors, rest])
         self.centre = self.points[0]
         self.root = self._page(np.arange(len(ids)), self.centre)
@@ -66,44 +71,63 @@ class Tree:
         pages = [self._page(p, centres[i]) for p, i in zip(parts, used, strict=True)]
         return Page(np.linalg.norm(centres[used] - centre, axis=1), pages=pages, centres=centres[used], radius=radius)
 
-    def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best ``(score, id)`` but those of the query's own id, ties to smaller ids."""
-        point, square = np.append(query, 0.0), float(query @ query)
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores and ids of the ``k`` best for every query but those of its own id, ties to smaller ids.
+
+        Where there are fewer, the score is minus infinity.
+        """
+        points, square = np.column_stack([queries, np.zeros(len(queries))]), np.einsum("ij,ij->i", queries, queries)
         slack = 1e-6 * (1 + np.sqrt(square) + np.sqrt(self.longest))  # of rounded distances
-        best: list[tuple[float, int]] = []  # score and negative id, best first
-        limit = np.inf
-        queue = [(0.0, 0, float(np.linalg.norm(point - self.centre)), self.root)]
-        count = 0
-        while queue:
-            bound, _, to_centre, page = heapq.heappop(queue)
-            if bound > limit + slack:
-                break
-            if page.ids is None:
-                open_ = np.flatnonzero(np.abs(to_centre - page.apart) - page.radius <= limit + slack)
-                to = np.linalg.norm(page.centres[open_] - point, axis=1)
-                for i, d in zip(open_.tolist(), to.tolist(), strict=True):
-                    count += 1
-                    heapq.heappush(queue, (max(bound, d - page.radius[i]), count, d, page.pages[i]))
-                continue
-            low, high = np.searchsorted(page.apart, (to_centre - limit - slack, to_centre + limit + slack))
-            ids, scores = page.ids[low:high], page.vectors[low:high] @ query
-            if len(best) == k:  # ties may have smaller ids
-                better = np.flatnonzero(scores >= best[-1][0])
-                ids, scores = ids[better], scores[better]
-            others = ids != own
-            ids, scores = ids[others], scores[others]
-            if len(ids) > k:
-                top = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-                top = top[np.lexsort((ids[top], -scores[top]))[:k]]
-                ids, scores = ids[top], scores[top]
-            best = heapq.nlargest(k, best + list(zip(scores.tolist(), (-ids).tolist(), strict=True)))
-            if len(best) == k:
-                limit = np.sqrt(max(0.0, square + self.longest - 2 * best[-1][0]))
-        return [(int(score), -i) for score, i in best]
-
-
-def _array(column: pa.Array, size: int) -> np.ndarray:
+        best, best_ids = np.full((len(own), k), -np.inf), np.zeros((len(own), k), np.int64)
+
+        def reach(rows: np.ndarray) -> np.ndarray:
+            """How far off anything may be that still enters a query's result."""
+            return np.sqrt(np.maximum(square[rows] + self.longest - 2 * best[rows, -1], 0)) + slack[rows]
+
+        def visit(page: Page, rows: np.ndarray, to_centre: np.ndarray) -> None:
+            limit = reach(rows)
+            if page.ids is not None:
+                low, high = np.searchsorted(page.apart, ((to_centre - limit).min(), (to_centre + limit).max()))
+                add(rows, page.ids[low:high], queries[rows] @ page.vectors[low:high].T)
+                return
+            open_ = np.flatnonzero((np.abs(to_centre[:, None] - page.apart) - page.radius <= limit[:, None]).any(axis=0))
+            if not len(open_):
+                return
+            to = np.column_stack([np.linalg.norm(points[rows] - page.centres[i], axis=1) for i in open_])
+            nearest = np.argmin(to, axis=1)
+            for first in (True, False):  # what is found in the nearest page rules out others
+                for at, i in enumerate(open_):
+                    go = np.flatnonzero(((nearest == at) == first) & (to[:, at] - page.radius[i] <= reach(rows)))
+                    if len(go):
+                        visit(page.pages[i], rows[go], to[go, at])
+
+        def add(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+            for i in np.flatnonzero(np.isin(own[rows], ids)):
+                scores[i, ids == own[rows[i]]] = -np.inf
+            worst, last = best[rows, -1], best_ids[rows, -1]
+            new = np.flatnonzero(worst == -np.inf)
+            if len(new) and len(ids) > k:
+                worst[new] = np.partition(scores[new], -k, axis=1)[:, -k]
+            row, column = np.nonzero(scores >= worst[:, None])
+            better = (scores[row, column] > best[rows[row], -1]) | (ids[column] < last[row])  # ties may have smaller ids
+            row, column = row[better], column[better]
+            old = np.unique(row)
+            score = np.concatenate([scores[row, column], best[rows[old]].ravel()])
+            id_ = np.concatenate([ids[column], best_ids[rows[old]].ravel()])
+            row = np.concatenate([row, np.repeat(old, k)])
+            order = np.lexsort((id_, -score, row))
+            row = row[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            top = rank < k
+            best[rows[row[top]], rank[top]], best_ids[rows[row[top]], rank[top]] = score[order[top]], id_[order[top]]
+
+        visit(self.root, np.arange(len(own)), np.linalg.norm(points - self.centre, axis=1))
+        return best, best_ids
+
+
+def _array(column: pa.ChunkedArray, size: int) -> np.ndarray:
     """Rows of a list column as a matrix, shorter ones filled up with zeros."""
+    column = column.combine_chunks()
     out = np.zeros((len(column), size))
     lengths = np.diff(column.offsets.to_numpy())
     out[np.arange(size) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
@@ -130,35 +154,32 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     """
     vectors = vectors.select("vec_id", "vector").where("vec_id is not null and vector is not null")
     queries = queries.select("vec_id", "vector").where("vec_id is not null and vector is not null").dropDuplicates(["vec_id"])
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    n, size, longest = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector")), F.max(square)).first()
+    n, size = vectors.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     asked, wide = queries.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    trees, blocks, size = 1 + n // TREE_ROWS, 1 + asked // QUERY_ROWS, max(size or 0, wide or 0)
-
-    def build(batches):
-        table = pa.Table.from_batches(batches)
-        tree = Tree(table["vec_id"].to_numpy(), _array(table["vector"].combine_chunks(), size), longest)
-        yield pa.RecordBatch.from_arrays([table["tree"].combine_chunks()[:1], pa.array([pickle.dumps(tree)], pa.binary())], ["tree", "data"])
-
-    def search(batches):
-        for batch in batches:
-            for data, asked in zip(batch["data"], batch["asked"], strict=True):
-                tree, out = pickle.loads(data.as_py()), []
-                ids, rows = asked.values.field("vec_id").to_pylist(), _array(asked.values.field("vector"), size)
-                for own, query in zip(ids, rows, strict=True):
-                    out += [(own, i, score) for score, i in tree.search(own, query, k)]
-                columns = [pa.array([row[i] for row in out], pa.int64()) for i in range(3)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
-
-    dealt = vectors.withColumn("tree", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(trees)).cast("int"))
-    built = dealt.groupBy("tree").applyInArrow(lambda table: pa.Table.from_batches(build(table.to_batches())), "tree int, data binary")
-    asked_rows = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("asked")
-    )
-    # each tree meets each block of queries in a task of its own
-    pairs = built.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).join(
-        asked_rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")), ["tree", "block"]
+    size = max(size or 0, wide or 0)
+    trees = 1 + max(n * size // TREE_VALUES, min(n // TREE_ROWS, SMALL_TREES - 1))
+    blocks = 1 + asked * size // QUERY_VALUES
+
+    def search(held: pa.Table, asked: pa.Table) -> pa.Table:
+        out = [np.zeros((3, 0), np.int64)]
+        if len(held) and len(asked):
+            tree = Tree(held["vec_id"].to_numpy(), _array(held["vector"], size))
+            own, rows = asked["vec_id"].to_numpy(), _array(asked["vector"], size)
+            for at in range(0, len(own), TOGETHER):
+                part = own[at : at + TOGETHER]
+                scores, ids = tree.search(part, rows[at : at + TOGETHER], k)
+                there = scores > -np.inf
+                out.append(np.array([np.repeat(part, there.sum(axis=1)), ids[there], scores[there].astype(np.int64)]))
+        return pa.table(list(np.concatenate(out, axis=1)), ["query_id", "vec_id", "score"])
+
+    # each tree meets each block of queries in a task of its own; only rows travel, and none through a broadcast
+    tree, block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(trees)), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>"))
+    cells = lambda df, tree, block: df.select(
+        tree.alias("tree"), block.alias("block"), F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector")
+    ).groupBy("tree", "block")
+    found = cells(vectors, tree, every(blocks)).cogroup(cells(queries, every(trees), block)).applyInArrow(
+        search, "query_id bigint, vec_id bigint, score bigint"
     )
-    found = pairs.select("data", "asked").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
