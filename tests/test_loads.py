@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +135,14 @@ def test_stored_census_is_in_room_order(spark, tmp_path):
     census_jobs.load_census_day(census_jobs.history_table(spark, path), rows, day, 3)
     stored = [r.room_id for r in spark.read.parquet(f"{path}/source_id=3/census_date=2024-06-11").collect()]
     assert stored == sorted(rooms)
+
+
+def test_partitions_get_few_files_from_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "t")
+    table = ParquetTable(spark, path, "id bigint, part int", partition_by=("part",))
+    rows = spark.range(4000).select("id", (F.col("id") % 20).cast("int").alias("part")).repartition(16)
+    table.append(rows)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= 20 + tasks
+    assert sorted(map(tuple, table.read().collect())) == [(i, i % 20) for i in range(4000)]

@@ -196,6 +196,8 @@ class ParquetTable:
                 staged_df = p if staged_df is None else staged_df.unionByName(p)
             if staged_df is None:
                 staged_df = self.spark.createDataFrame([], self.schema)
+            if self.partition_by:  # rows of a partition lie together, so that few tasks write files for it, and many only if it is large
+                staged_df = staged_df.repartitionByRange(*self.partition_by, *self.sort_by, F.xxhash64(*self.columns))
             if self.sort_by:  # with the partitions first, so that the writer need not sort again
                 staged_df = staged_df.sortWithinPartitions(*self.partition_by, *self.sort_by)
             writer = staged_df.write.mode("errorifexists")
